@@ -25,6 +25,7 @@ from cohortlens.plans import exports as E
 from cohortlens.plans.study import Study, study
 from cohortlens.session import run_dir
 from cohortlens.sources.tables import ClinicTables
+from cohortlens.sources.workbooks import read_registry_workbooks
 
 
 def _tables(spark: SparkSession, folder: str) -> ClinicTables:
@@ -316,3 +317,17 @@ def run_study(st: Study, out: str, run_date: str) -> DataFrame:
     E.write_dated_csv(cohort, out, "cured_cohort", run_date)
     incidence_exports(cohort, out, run_date, st.cfg)
     return cohort
+
+
+def hcv_reinfection_study(spark: SparkSession, folder: str, registry_workbooks: str, sheet: str = "Registry",
+                          out: str | None = None, run_date: str | None = None,
+                          cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The whole reinfection study over the clinic tables of ``folder`` and the registry
+    sheet of every workbook in ``registry_workbooks``.
+
+    Writes the dated cohort CSV and the two dated incidence CSVs under ``out`` (by
+    default a fresh folder inside the shared folder) and returns the cured cohort.
+    """
+    registry = read_registry_workbooks(spark, registry_workbooks, sheet)
+    st = study(spark, folder, cfg, registry=registry)
+    return run_study(st, out or run_dir(spark, "study"), run_date or today())
