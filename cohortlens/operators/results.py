@@ -58,3 +58,24 @@ def na_strings_to_null(visitstandard: DataFrame, values: tuple[str, ...] = ("",
                        col: str = "result") -> DataFrame:
     """Turn the exact strings ``values`` of ``col`` into NULL; every row is kept."""
     return visitstandard.withColumn(col, R.null_na_strings(col, values))
+
+
+def result_completeness(visitstandard: DataFrame, investigation: DataFrame,
+                        values: tuple[str, ...] = ("", "NA")) -> DataFrame:
+    """Per test code and sample year: rows, rows without result text (NULL, blank-only or
+    one of ``values``), rows with a number entered, and the share without text.
+
+    One grouped aggregation with map-side combining; unknown test codes are kept with a
+    NULL name so that they show up in the report.
+    """
+    text = F.trim(F.regexp_replace(F.col("result"), r"(?U)\s+", " "))
+    missing = F.col("result").isNull() | text.isin(*values)
+    names = investigation.select("investigationid", "name")
+    counts = (visitstandard
+              .groupBy("investigationid", F.year("startdate").alias("year"))
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.count_if(missing).alias("missing_text"),
+                   F.count("result_num").alias("with_number")))
+    return (counts.join(F.broadcast(names), "investigationid", "left")
+            .select("investigationid", "name", "year", "rows", "missing_text", "with_number",
+                    F.round(F.col("missing_text") / F.col("rows"), 6).alias("missing_share")))

@@ -365,3 +365,8 @@ reach(src, dst) AS (
   SELECT patientid, patientid FROM patient
   UNION SELECT r.src, a.dst FROM reach r JOIN adj a ON r.dst = a.src)
 SELECT src AS patientid, min(dst) AS group_id FROM reach GROUP BY src"""
+LAB_RESULT_COMPLETENESS = f"""SELECT c.*, i.name, round(missing_text / rows, 6) AS missing_share FROM (
+  SELECT investigationid, CAST(year(startdate) AS INTEGER) AS year, count(*) AS rows,
+    count(*) FILTER (WHERE result IS NULL OR {squished('result')} IN ('', 'NA')) AS missing_text,
+    count(result_num) AS with_number
+  FROM visitstandard GROUP BY ALL) c LEFT JOIN investigation i USING (investigationid)"""

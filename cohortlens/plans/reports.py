@@ -142,6 +142,12 @@ def na_strings_to_null(spark: SparkSession, folder: str) -> DataFrame:
     return RS.na_strings_to_null(_tables(spark, folder).visitstandard)
 
 
+def lab_result_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing result text per test code and sample year, for data-quality follow-up."""
+    t = _tables(spark, folder)
+    return RS.result_completeness(t.visitstandard, t.investigation)
+
+
 def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     vs = _tables(spark, folder).visitstandard
     return ST.approx_quantiles(vs, "result_num", (0.5, 0.9), ("p50", "p90"), by=["investigationid"])

@@ -60,6 +60,7 @@ CASES = {
     "followup_median_iqr_reinfected": (R.followup_median_iqr_reinfected, SQL.FOLLOWUP_MEDIAN_IQR_REINFECTED),
     "care_cascade_counts": (R.care_cascade_counts, SQL.CARE_CASCADE_COUNTS),
     "pad_registration_numbers": (R.pad_registration_numbers, SQL.PAD_REGISTRATION_NUMBERS),
+    "lab_result_completeness": (R.lab_result_completeness, SQL.LAB_RESULT_COMPLETENESS),
 }
 
 
