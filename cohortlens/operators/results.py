@@ -70,6 +70,7 @@ def result_completeness(visitstandard: DataFrame, investigation: DataFrame,
     """
     text = F.trim(F.regexp_replace(F.col("result"), r"(?U)\s+", " "))
     missing = F.col("result").isNull() | text.isin(*values)
+    # The test catalogue is a fixed dictionary (a few dozen codes), so it is shipped to every task.
     names = investigation.select("investigationid", "name")
     counts = (visitstandard
               .groupBy("investigationid", F.year("startdate").alias("year"))
