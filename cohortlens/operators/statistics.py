@@ -2,8 +2,10 @@
 
 Whole-table statistics are computed as one-row aggregates and attached to every
 row through a scalar subquery, so no window over the whole table (which would move
-every row to one partition) and no join is needed. Person-years are summed as
-decimals so the total does not depend on partitioning.
+every row to one partition) and no join is needed. The rows are materialised once
+in the shared checkpoint folder first, so the subquery and the rows read the same
+written data instead of computing the upstream plan twice. Person-years are summed
+as decimals so the total does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, POSITIVE, RETESTED, StudyConfig
+from cohortlens.session import materialize
 
 INCIDENCE_COLUMNS = ("rows", "events", "person_years", "incidence_rate")
 
@@ -51,9 +54,15 @@ def attach(df: DataFrame, stats: DataFrame, names: dict[str, str] | None = None)
         {out: F.col(f"_s.{src}") for src, out in names.items()}).drop("_s")
 
 
-def with_incidence(cohort: DataFrame, where: Column | None = None, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Cohort rows (restricted by ``where``) carrying the population's incidence totals."""
-    rows = cohort if where is None else cohort.where(where)
+def with_incidence(cohort: DataFrame, where: Column | None = None, cfg: StudyConfig = DEFAULT,
+                   written: bool = False) -> DataFrame:
+    """Cohort rows (restricted by ``where``) carrying the population's incidence totals.
+
+    ``written`` says ``cohort`` is already read from written files, so it is not
+    materialised again.
+    """
+    rows = cohort if written else materialize(cohort)
+    rows = rows if where is None else rows.where(where)
     totals = incidence(rows, cfg=cfg)
     return attach(rows, totals, {"events": "total_events", "person_years": "total_person_years",
                                  "incidence_rate": "incidence_rate"})
@@ -91,9 +100,10 @@ def quartiles(col: str) -> Column:
 
 
 def with_median_iqr(df: DataFrame, col: str, median_name: str, iqr_name: str,
-                    where: Column | None = None) -> DataFrame:
+                    where: Column | None = None, written: bool = False) -> DataFrame:
     """Rows (restricted by ``where``) with the median and interquartile range of ``col`` over them."""
-    rows = df if where is None else df.where(where)
+    rows = df if written else materialize(df)
+    rows = rows if where is None else rows.where(where)
     q = rows.agg(quartiles(col).alias("q"))
     stats = q.select(F.get("q", 1).alias(median_name), (F.get("q", 2) - F.get("q", 0)).alias(iqr_name))
     return attach(rows, stats)

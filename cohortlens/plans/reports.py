@@ -291,8 +291,8 @@ def today() -> str:
 def incidence_exports(cohort: DataFrame, out: str, run_date: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Write the whole-cohort and retested incidence tables as dated CSV folders and return
     both populations, labelled, with their totals."""
-    every = ST.with_incidence(cohort, cfg=cfg)
-    again = ST.with_incidence(cohort, where=ST.retested(), cfg=cfg)
+    every = ST.with_incidence(cohort, cfg=cfg, written=True)
+    again = ST.with_incidence(cohort, where=ST.retested(), cfg=cfg, written=True)
     E.write_dated_csv(every, out, "reinfection_incidence", run_date)
     E.write_dated_csv(again, out, "reinfection_incidence_retested", run_date)
     return (every.select(F.lit("all").alias("population"), "*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the study's joins and aggregations rely on. They are applied only
 # where the session has no value of its own.
@@ -73,6 +73,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return it read from there.
+
+    Used where one result feeds two branches of a plan (rows and their whole-table
+    statistics), which Spark would otherwise compute twice; it also cuts the lineage,
+    so a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path inside the shared folder, for tables a job writes."""
     base = checkpoint_dir(spark).rstrip("/")
