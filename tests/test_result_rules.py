@@ -69,3 +69,47 @@ def test_rules_stay_inside_the_jvm(spark):
     df = spark.createDataFrame([("x",)], "result string").select(R.confirmation_class("result"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+# (text, screening token, confirmation token): hand-worked tokens, made up for the test.
+TOKENS = [
+    ("( + )", "(+)", "(+)"),
+    ("3+", "3+", "3"),
+    ("25.5", "25.5", "25"),
+    ("12,5", "125", "125"),
+    ("1,200 000 IU/mL", "1200000", "1200000"),
+    ("1b 540000", "1b540000", "540000"),
+    ("3a 540000 IU/ml", None, "3"),
+    ("1.2E+5 IU/ml", None, "1"),
+    ("1.2E5", "1.2E5", "1"),
+    ("<50 IU/ml", "50", "50"),
+    ("positive IU/ml", None, None),
+    ("not reported", "notreported", "notreported"),
+    ("Detected", "Detected", "detected"),
+    ("პოზიტიური", "პოზიტიური", "პოზიტიური"),
+]
+# Expected classes of the same texts: (screening, confirmation).
+TOKEN_CLASSES = {
+    "( + )": ("Pozitive", "Pozitive"), "3+": ("Pozitive", "Negative"), "25.5": ("Pozitive", "Negative"),
+    "12,5": ("Pozitive", "Pozitive"), "1,200 000 IU/mL": ("Pozitive", "Pozitive"),
+    "1b 540000": ("Negative", "Pozitive"), "3a 540000 IU/ml": ("Negative", "Negative"),
+    "1.2E+5 IU/ml": ("Negative", "Negative"), "1.2E5": ("Pozitive", "Negative"),
+    "<50 IU/ml": ("Pozitive", "Pozitive"), "positive IU/ml": ("Negative", "Negative"),
+    "not reported": ("Pozitive", "Pozitive"), "Detected": ("Negative", "Negative"),
+    "პოზიტიური": ("Pozitive", "Pozitive"),
+}
+
+
+@pytest.fixture(scope="module")
+def tokens(spark):
+    df = spark.createDataFrame([(t,) for t, _, _ in TOKENS], "result string")
+    rows = df.select("result", R.screening_token("result").alias("st"), R.confirmation_token("result").alias("ct"),
+                     R.screening_class("result").alias("s"), R.confirmation_class("result").alias("c")).collect()
+    return {r["result"]: r for r in rows}
+
+
+@pytest.mark.parametrize("text,screening,confirmation", TOKENS)
+def test_tokens_and_classes(tokens, text, screening, confirmation):
+    row = tokens[text]
+    assert (row["st"], row["ct"]) == (screening, confirmation)
+    assert (row["s"], row["c"]) == TOKEN_CLASSES[text]
