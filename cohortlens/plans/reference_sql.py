@@ -370,3 +370,5 @@ LAB_RESULT_COMPLETENESS = f"""SELECT c.*, i.name, round(missing_text / rows, 6)
     count(*) FILTER (WHERE result IS NULL OR {squished('result')} IN ('', 'NA')) AS missing_text,
     count(result_num) AS with_number
   FROM visitstandard GROUP BY ALL) c LEFT JOIN investigation i USING (investigationid)"""
+INCIDENCE_BY_CENTRE = (STUDY.rstrip() + ", bc AS (SELECT cohort.*, confirmation.lbcntr AS centre FROM cohort "
+                       "LEFT JOIN confirmation USING (id)) " + incidence_select("bc", group="centre"))

@@ -259,6 +259,17 @@ def incidence_by_stratum(spark: SparkSession, folder: str) -> DataFrame:
     return ST.incidence_by_stratum(study(spark, folder).cohort)
 
 
+def incidence_by_centre(spark: SparkSession, folder: str) -> DataFrame:
+    """Reinfection incidence by the lab centre of each patient's last confirmation test.
+
+    The centre comes from the confirmation summary (one row per patient), joined to the
+    cohort by registration number; a NULL centre is a group of its own.
+    """
+    st = study(spark, folder)
+    centres = st.confirmation.select("id", F.col("lbcntr").alias("centre"))
+    return ST.incidence(st.cohort.join(centres, "id", "left"), by=["centre"])
+
+
 def incidence_by_treatment_year(spark: SparkSession, folder: str) -> DataFrame:
     return ST.incidence_by_treatment_year(study(spark, folder).cohort)
 

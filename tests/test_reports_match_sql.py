@@ -61,6 +61,7 @@ CASES = {
     "care_cascade_counts": (R.care_cascade_counts, SQL.CARE_CASCADE_COUNTS),
     "pad_registration_numbers": (R.pad_registration_numbers, SQL.PAD_REGISTRATION_NUMBERS),
     "lab_result_completeness": (R.lab_result_completeness, SQL.LAB_RESULT_COMPLETENESS),
+    "incidence_by_centre": (R.incidence_by_centre, SQL.INCIDENCE_BY_CENTRE),
 }
 
 
