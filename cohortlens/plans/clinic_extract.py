@@ -4,15 +4,13 @@ Reads every source table by its declared schema (a missing or mistyped column
 stops the job before anything is written), then publishes the visit, laboratory,
 dispensing and HCV-screening extracts as Parquet tables under one folder.
 
-Each extract is written to a staging folder named for this run and then swapped
-into place, so a rerun or a resumed run replaces every extract whole: no rows are
-missing and none appear twice.
+Each extract is written with Spark's overwrite mode, so a rerun, or a run resumed
+after a stop, replaces every extract whole: no rows are missing and none appear
+twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -35,26 +33,9 @@ def extract_frames(tables: ClinicTables, cfg: StudyConfig = DEFAULT) -> dict[str
     }
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
 def publish(df: DataFrame, target: str) -> None:
-    """Write ``df`` to a fresh staging folder beside ``target``, then move it into place.
-
-    Only the staging folder made here and the previous version of ``target`` are removed.
-    """
-    spark = df.sparkSession
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, tpath, jvm = _jvm_fs(spark, target)
-    spath = jvm.org.apache.hadoop.fs.Path(staging)
-    if fs.exists(tpath):
-        fs.delete(tpath, True)
-    if not fs.rename(spath, tpath):
-        raise OSError(f"could not move {staging} to {target}")
+    """Write ``df`` as the Parquet table ``target``, replacing what a previous run wrote there."""
+    df.write.mode("overwrite").parquet(target)
 
 
 def clinic_extract(spark: SparkSession, folder: str, out: str | None = None,

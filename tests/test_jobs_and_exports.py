@@ -42,7 +42,8 @@ def test_rerun_replaces_every_extract(spark, tables_dir, tmp_path):
     again = {r["extract"]: r["rows"] for r in clinic_extract(spark, tables_dir, out).collect()}
     assert first == again
     assert first["lab_events"] == R.lab_events(spark, tables_dir).count()
-    assert not glob.glob(f"{out}/*staging*")
+    assert sorted(os.listdir(out)) == sorted(["visit_history", "lab_events", "dispensing_history",
+                                              "vaccination_screenings"])
 
 
 def test_csv_rendering(spark, tmp_path):
