@@ -60,6 +60,9 @@ class StudyConfig:
     match_null_keys: bool = True
     # Switch: ignore confirmation tests without result text (off in the study).
     drop_missing_results: bool = False
+    # Switch: keep one cohort row per patient, the registry course with the earliest
+    # treatment end (off in the study, where two courses give two rows).
+    one_row_per_subject: bool = False
 
     @property
     def hcv_codes(self) -> tuple[int, ...]:

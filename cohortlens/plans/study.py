@@ -54,7 +54,8 @@ class Study:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return C.cured_cohort(self.cascade_rows)
+        cohort = C.cured_cohort(self.cascade_rows)
+        return C.one_row_per_patient(cohort) if self.cfg.one_row_per_subject else cohort
 
 
 def study(spark, folder: str, cfg: StudyConfig = DEFAULT, **tables: DataFrame) -> Study:

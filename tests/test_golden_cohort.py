@@ -164,3 +164,12 @@ def test_retested_by_sex(study):
 
 def test_only_minor(study):
     assert [r["regnum"] for r in minors(study.tables.patient).collect()] == [6]
+
+
+def test_one_row_per_subject_switch(spark, study):
+    from dataclasses import replace
+
+    one = Study(study.tables, replace(study.cfg, one_row_per_subject=True), labs_override=study.labs)
+    rows = one.cohort.collect()
+    assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5, 8, 9]
+    assert [r["HCVtrtEnddateF"] for r in rows if r["id"] == 9] == [dt.date(2020, 1, 1)]
