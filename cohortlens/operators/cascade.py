@@ -57,10 +57,11 @@ def care_cascade(screening: DataFrame, confirmation: DataFrame, registry: DataFr
     return care_cascade_rows(screening, confirmation, registry, cfg).select(*CASCADE_COLUMNS)
 
 
-def cured_cohort(cascade_rows: DataFrame) -> DataFrame:
+def cured_cohort(cascade_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cascade rows of cured patients, with follow-up from first cure to the last confirmation test.
 
-    A patient linked to two registry courses appears twice.
+    A patient linked to two registry courses appears twice. ``extra`` names further
+    cascade columns (registry columns such as ``Genotype``) to keep at the end.
     """
     return (cascade_rows.where(F.col("SVR12") == CURED)
             .select(
@@ -71,7 +72,7 @@ def cured_cohort(cascade_rows: DataFrame) -> DataFrame:
                 F.col("lsrslt_conf"),
                 F.col("gender_scrn").alias("sex"),
                 F.col("rrt_scrn").alias("trrt"),
-                "agegrl", "age", "REinftested"))
+                "agegrl", "age", "REinftested", *extra))
 
 
 def one_row_per_patient(cohort: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ cascade AS (
     {label3(done, 'Complete', 'NotComplete')} AS HCVtrt_Final,
     coalesce(r.TreatmentStartDateEarly, r.TreatmentStartDateLate) AS HCVtrtStdateF,
     coalesce(r.EndDateEarly, r.EndDateLate, r.End_Date) AS HCVtrtEnddateF,
-    coalesce(r.EndDateEarly, r.EndDateLate, r.End_Date) + {CURE_WAIT_DAYS} AS HCVSVR12beanch
+    coalesce(r.EndDateEarly, r.EndDateLate, r.End_Date) + {CURE_WAIT_DAYS} AS HCVSVR12beanch, r.Genotype
   FROM screening s LEFT JOIN confirmation c ON s.id = c.id
   LEFT JOIN registry r ON {link}),
 cured0 AS (
@@ -193,7 +193,7 @@ cured1 AS (
 cohort AS (
   SELECT id, SVR12, HCVtrtEnddateF, HCVSVR12beanch, maxlbdt_conf,
     round(n + date_diff('day', {a_n}, maxlbdt_conf) / date_diff('day', {a_n}, {a_n1}), 1) AS followup_time_years,
-    HCVtrt_Final, lsrslt_conf, sex, trrt, agegrl, age, REinftested
+    HCVtrt_Final, lsrslt_conf, sex, trrt, agegrl, age, REinftested, Genotype
   FROM cured1)"""
 
 
@@ -372,3 +372,4 @@ LAB_RESULT_COMPLETENESS = f"""SELECT c.*, i.name, round(missing_text / rows, 6)
   FROM visitstandard GROUP BY ALL) c LEFT JOIN investigation i USING (investigationid)"""
 INCIDENCE_BY_CENTRE = (STUDY.rstrip() + ", bc AS (SELECT cohort.*, confirmation.lbcntr AS centre FROM cohort "
                        "LEFT JOIN confirmation USING (id)) " + incidence_select("bc", group="centre"))
+INCIDENCE_BY_GENOTYPE = STUDY + incidence_select("cohort", group="Genotype")

@@ -270,6 +270,13 @@ def incidence_by_centre(spark: SparkSession, folder: str) -> DataFrame:
     return ST.incidence(st.cohort.join(centres, "id", "left"), by=["centre"])
 
 
+def incidence_by_genotype(spark: SparkSession, folder: str) -> DataFrame:
+    """Reinfection incidence by the HCV genotype recorded with each treatment course
+    (NULL a group of its own)."""
+    cohort = C.cured_cohort(study(spark, folder).cascade_rows, extra=("Genotype",))
+    return ST.incidence(cohort, by=["Genotype"])
+
+
 def incidence_by_treatment_year(spark: SparkSession, folder: str) -> DataFrame:
     return ST.incidence_by_treatment_year(study(spark, folder).cohort)
 

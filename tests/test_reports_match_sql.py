@@ -62,6 +62,7 @@ CASES = {
     "pad_registration_numbers": (R.pad_registration_numbers, SQL.PAD_REGISTRATION_NUMBERS),
     "lab_result_completeness": (R.lab_result_completeness, SQL.LAB_RESULT_COMPLETENESS),
     "incidence_by_centre": (R.incidence_by_centre, SQL.INCIDENCE_BY_CENTRE),
+    "incidence_by_genotype": (R.incidence_by_genotype, SQL.INCIDENCE_BY_GENOTYPE),
 }
 
 
