@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     joined back to the edges. It ends when a round changes no edge. Each round is written to
     the shared checkpoint folder.
     """
-    edges = (edges.where(F.col(a) != F.col(b))
-             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    edges = materialize(edges.where(F.col(a) != F.col(b))
+                        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("v", "u"))
