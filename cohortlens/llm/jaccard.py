@@ -36,6 +36,8 @@ from cohortlens.session import materialize
 WIDTH = 5
 PERCENT = 75
 ORDERS = 3
+LEADERS = 4  # sets of a block that all its others are compared with first
+PARITY_BITS = 1024
 
 _MEMBER = np.dtype([("doc_id", "<i8"), ("key", "<u8"), ("size", "<u4")])
 _SET = np.dtype([("key", "<u8"), ("size", "<u4"), ("count", "<u4")])
@@ -164,25 +166,31 @@ def _prefixes(percent: int, orders: int):
                 continue
             token = own["token"].copy()
             row = [int(own["key"][0].astype(np.int64)), size, np.sort(token).view(np.int64)]
+            odd = np.bincount(W.mix(token) % np.uint64(PARITY_BITS), minlength=PARITY_BITS).astype(np.uint8) & 1
+            row.append(np.packbits(odd).view(np.int64))
             for k in range(orders):
                 tie = W.mix(token + np.uint64(k << 48))
                 row.append(token[np.lexsort((tie, own["holders"]))[:prefix]].view(np.int64))
             out.append(row)
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in
-             enumerate([pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * (orders + 1)])],
-            names=["key", "size", "tokens", *[f"prefix{k}" for k in range(orders)]])
+             enumerate([pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * (orders + 2)])],
+            names=["key", "size", "tokens", "parity", *[f"prefix{k}" for k in range(orders)]])
 
     return run
 
 
+def _within_reach(percent: int, differing: str) -> str:
+    """Whether two sets may link when at least ``differing`` tokens are in only one of them."""
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * (a_size + b_size)"
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """The pairs ``(a, b)`` of set keys that reach the threshold."""
     names = ["size", "tokens", *[f"prefix{k}" for k in range(1, orders)]]
     left = sets.select(F.col("key").alias("a"), *[F.col(c).alias(f"a_{c}") for c in names])
     right = sets.select(F.col("key").alias("b"), *[F.col(c).alias(f"b_{c}") for c in names])
-    both = pairs.join(left, "a").join(right, "b").where(
-        f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
+    both = pairs.join(left, "a").join(right, "b")
     for k in range(1, orders):
         both = both.where(F.arrays_overlap(f"a_prefix{k}", f"b_prefix{k}"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -199,29 +207,36 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
         _count_holders(parts), "part int, shared binary, members binary"))
     prefixes = ", ".join(f"prefix{k} array<bigint>" for k in range(orders))
     sets = materialize(counted.where("length(shared) > 0").select("part", "shared").repartitionById(parts, "part")
-                       .mapInArrow(_prefixes(percent, orders), f"key long, size int, tokens array<bigint>, {prefixes}"))
+                       .mapInArrow(_prefixes(percent, orders), f"key long, size int, tokens array<bigint>, parity array<bigint>, {prefixes}"))
     members = counted.where("length(members) > 0").select("members").mapInArrow(
         _members, "doc_id long, key long, n_shingles long")
 
-    posted = sets.select("key", F.explode("prefix0").alias("token"))
+    # Tokens of one passage are in the same sets; one block stands for all with equal members.
+    posted = sets.select("key", "size", "parity", (F.col("size") - F.size("tokens")).alias("own"),
+                         F.explode("prefix0").alias("token"))
+    blocks = (posted.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("held"))
+              .where("n > 1").groupBy("n", "held").agg(F.min("token").alias("token")).select("token"))
+    posted = materialize(posted.join(blocks, "token"))
     leaders = posted.groupBy("token").agg(
-        *[F.min(F.struct(F.xxhash64("key", F.lit(k)), "key")).alias(f"lead{k}") for k in range(2)])
-    led = posted.join(leaders, "token").select("key", F.posexplode(F.array("lead0.key", "lead1.key")))
+        *[F.min(F.struct(F.xxhash64("key", F.lit(k)), "key")).alias(f"lead{k}") for k in range(LEADERS)])
+    led = posted.join(leaders, "token").select("key", F.posexplode(F.array(*[f"lead{k}.key" for k in range(LEADERS)])))
     stars = (led.where("key != col").groupBy("key", "pos", "col").count()
              .groupBy("key", "pos").agg(F.max(F.struct("count", "col")).alias("best"))
              .select(F.least("key", "best.col").alias("a"), F.greatest("key", "best.col").alias("b")).distinct())
     links = materialize(_linked(stars, sets, percent, orders))
     grouped = connected_components(links)
     posted = materialize(posted.join(grouped, posted["key"] == grouped["node"], "left")
-                         .select("key", "token", F.coalesce("component", "key").alias("group")))
-    groups = posted.select("token", "group").distinct()
-    apart = groups.withColumnRenamed("group", "group_a").join(groups.withColumnRenamed("group", "group_b"), "token") \
-        .where("group_a < group_b")
-    rest = (apart.join(posted.select("token", F.col("group").alias("group_a"), F.col("key").alias("a")), ["token", "group_a"])
-            .join(posted.select("token", F.col("group").alias("group_b"), F.col("key").alias("b")), ["token", "group_b"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _linked(rest, sets, percent, orders)
-    grouped = connected_components(links.union(more))
+                         .select("key", "size", "parity", "own", "token", F.coalesce("component", "key").alias("group")))
+    # Groups first, each by its most favourable figures, then their members. Tokens of one set
+    # only, and every odd bit of the other tokens' parities, are tokens in which a pair differs.
+    groups = posted.groupBy("token", "group").agg(F.max("size").alias("size"), F.min("own").alias("own"))
+    apart = (_side(groups, "a").join(_side(groups, "b"), "token")
+             .where("a_group < b_group").where(_within_reach(percent, "a_own + b_own")))
+    odd = " + ".join(f"bit_count(a_parity[{i}] ^ b_parity[{i}])" for i in range(PARITY_BITS // 64))
+    rest = (apart.select("token", "a_group", "b_group").join(_side(posted, "a"), ["token", "a_group"])
+            .join(_side(posted, "b"), ["token", "b_group"]).where(_within_reach(percent, f"a_own + b_own + {odd}"))
+            .select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct())
+    grouped = connected_components(links.union(_linked(rest, sets, percent, orders)))
 
     # Equal sets of any number join here; only the smallest id of each class is carried on.
     classes = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least_id"))
@@ -233,6 +248,10 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
     return linked.union(members.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
+def _side(df: DataFrame, name: str) -> DataFrame:
+    return df.select("token", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "token"])
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = _read(batch["members"].to_pylist(), _MEMBER)
