@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
+from cohortlens.llm.bits import Bits
 
 WIDTH = 10
 SHARD_BITS = 21  # a shard has fewer than 2**SHARD_BITS words and document ends
@@ -32,25 +33,6 @@ SAMPLE = 8  # every so many words, a suffix's position is stored
 BLOCK_BYTES = 32 << 20  # benchmark text searched at once
 
 
-class Bits:
-    """A bit vector with constant-time counts of the ones before a position."""
-
-    def __init__(self, bits: np.ndarray) -> None:
-        packed = np.packbits(bits, bitorder="little")
-        self.words = np.zeros(len(bits) // 64 + 1, np.uint64)
-        self.words.view(np.uint8)[:len(packed)] = packed
-        self.before = np.zeros(len(self.words), np.int64)
-        np.cumsum(np.bitwise_count(self.words[:-1]), out=self.before[1:])
-
-    def ones(self, at: np.ndarray) -> np.ndarray:
-        word = at >> 6
-        low = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & low)
-
-    def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return (self.words[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) != 0
-
-
 def suffix_order(codes: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in order. Code 0 ends a document; each end is unique."""
     n, shift = len(codes), np.int64(SHARD_BITS)
