@@ -36,12 +36,12 @@ from cohortlens.session import materialize
 WIDTH = 5
 PERCENT = 75
 ORDERS = 3
-LEADERS = 4  # sets of a block that all its others are compared with first
+LEADERS = 5  # sets of a block that all its others are compared with first
 PARITY_BITS = 1024
 
 _MEMBER = np.dtype([("doc_id", "<i8"), ("key", "<u8"), ("size", "<u4")])
 _SET = np.dtype([("key", "<u8"), ("size", "<u4"), ("count", "<u4")])
-_SHARED = np.dtype([("key", "<u8"), ("size", "<u4"), ("holders", "<u4"), ("token", "<u8")])
+_SHARED = np.dtype([("token", "<u4"), ("holders", "<u4")])
 
 
 def shingles(key: np.ndarray, width: int = WIDTH) -> np.ndarray:
@@ -136,16 +136,22 @@ def _count_holders(parts: int):
         hit = common[place] == token[at] if len(common) else np.zeros(0, bool)
         at, place = at[hit], place[hit]
         shared = np.zeros(len(at), _SHARED)
-        shared["key"], shared["size"] = sets["key"][owner[at]], sets["size"][owner[at]]
-        shared["holders"] = holders[place]
-        shared["token"] = (np.uint64(part) << np.uint64(32)) | token[at].astype(np.uint64)
-        order, starts = _dealt(_part(shared["key"], parts), parts)
-        shared = shared[order]
-        out = [(p, shared[starts[p]:starts[p + 1]].tobytes(), b"") for p in range(parts) if starts[p] < starts[p + 1]]
-        out.append((part, b"", members))
+        shared["token"], shared["holders"] = token[at], holders[place]
+        order, starts = _dealt(_part(sets["key"][owner[at]], parts), parts)
+        shared, owner = shared[order], owner[at[order]]
+        out = []
+        for p in range(parts):
+            own = owner[starts[p]:starts[p + 1]]
+            if len(own):
+                first = np.flatnonzero(np.diff(own, prepend=-1))
+                some = sets[own[first]]
+                some["count"] = np.diff(first, append=len(own))
+                out.append((p, part, some.tobytes(), shared[starts[p]:starts[p + 1]].tobytes(), b""))
+        out.append((part, part, b"", b"", members))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
-            names=["part", "shared", "members"])
+            [pa.array([r[i] for r in out], t) for i, t in
+             enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+            names=["part", "range", "sets", "shared", "members"])
 
     return run
 
@@ -153,24 +159,29 @@ def _count_holders(parts: int):
 def _prefixes(percent: int, orders: int):
     """Sets that may have a partner, with their shared tokens and the prefix under each order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = _read([x for batch in batches for x in batch["shared"].to_pylist()], _SHARED)
-        shared = shared[np.argsort(shared["key"], kind="stable")]
-        starts = np.flatnonzero(np.diff(shared["key"], prepend=shared["key"][:1] + np.uint64(1)))
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        sets, shared = _read([r["sets"] for r in rows], _SET), _read([r["shared"] for r in rows], _SHARED)
+        ranges = np.repeat([r["range"] for r in rows], [len(r["shared"]) // _SHARED.itemsize for r in rows])
+        tokens = (ranges.astype(np.uint64) << np.uint64(32)) | shared["token"]
+        order = np.argsort(np.repeat(sets["key"], sets["count"]), kind="stable")
+        tokens, holders = tokens[order], shared["holders"][order]
+        keys, which = np.unique(sets["key"], return_index=True)
+        ends = np.cumsum(np.bincount(np.searchsorted(keys, sets["key"]), sets["count"], len(keys))).astype(np.int64)
         out = []
-        for a, b in zip(starts, [*starts[1:], len(shared)], strict=True):
-            own, size = shared[a:b], int(shared["size"][a])
+        for key, size, a, b in zip(keys.view(np.int64).tolist(), sets["size"][which].tolist(), [0, *ends[:-1]], ends,
+                                   strict=True):
+            token = tokens[a:b]
             # Linked sets share at least this many tokens; the prefix is one longer than the rest.
             least = -(-percent * size // 100)
-            prefix = size - least + 1 - (size - len(own))  # tokens of one set come first in every order
+            prefix = size - least + 1 - (size - len(token))  # tokens of one set come first in every order
             if prefix < 1:
                 continue
-            token = own["token"].copy()
-            row = [int(own["key"][0].astype(np.int64)), size, np.sort(token).view(np.int64)]
+            row = [key, size, np.sort(token).view(np.int64)]
             odd = np.bincount(W.mix(token) % np.uint64(PARITY_BITS), minlength=PARITY_BITS).astype(np.uint8) & 1
             row.append(np.packbits(odd).view(np.int64))
             for k in range(orders):
                 tie = W.mix(token + np.uint64(k << 48))
-                row.append(token[np.lexsort((tie, own["holders"]))[:prefix]].view(np.int64))
+                row.append(token[np.lexsort((tie, holders[a:b]))[:prefix]].view(np.int64))
             out.append(row)
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in
@@ -204,9 +215,9 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
     sent = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _send_shingles(parts), "part int, sets binary, tokens binary, members binary")
     counted = materialize(sent.repartitionById(parts, "part").mapInArrow(
-        _count_holders(parts), "part int, shared binary, members binary"))
+        _count_holders(parts), "part int, range int, sets binary, shared binary, members binary"))
     prefixes = ", ".join(f"prefix{k} array<bigint>" for k in range(orders))
-    sets = materialize(counted.where("length(shared) > 0").select("part", "shared").repartitionById(parts, "part")
+    sets = materialize(counted.where("length(shared) > 0").select("part", "range", "sets", "shared").repartitionById(parts, "part")
                        .mapInArrow(_prefixes(percent, orders), f"key long, size int, tokens array<bigint>, parity array<bigint>, {prefixes}"))
     members = counted.where("length(members) > 0").select("members").mapInArrow(
         _members, "doc_id long, key long, n_shingles long")

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 UNSAFE = r" ([\x09-\x0D\x{85}\p{Z}]|$)"
 
+AT_ONCE = 4096  # pieces encoded by one call
+
 
 def encode(texts: pa.Array, encoder: Callable[[list[str]], list[list[int]]], spaced: bool,
            unsafe: str = UNSAFE) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +44,13 @@ def encode(texts: pa.Array, encoder: Callable[[list[str]], list[list[int]]], spa
     used[code] = True
     names = [" " + x for x in names] if spaced else names
     names += starts.dictionary.to_pylist()
-    found = iter(encoder([x for x, u in zip(names, used, strict=True) if u]))
-    ids = [next(found) if u else [] for u in used]
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for own in ids for i in own), np.int64, int(size.sum()))
+    # Encoders return large objects, so only a few pieces are held at a time.
+    size, flat = np.zeros(len(names), np.int64), []
+    for some in np.array_split(np.flatnonzero(used), max(1, int(used.sum()) // AT_ONCE)):
+        ids = encoder([names[i] for i in some])
+        size[some] = [len(own) for own in ids]
+        flat.append(np.fromiter((i for own in ids for i in own), np.int32, int(size[some].sum())))
+    flat = np.concatenate(flat)
     at, long = (np.cumsum(size) - size)[code], size[code]
     ends = np.concatenate([[0], np.cumsum(long)])
     return flat[np.repeat(at - ends[:-1], long) + np.arange(ends[-1])], ends[first]

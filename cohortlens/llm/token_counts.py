@@ -25,7 +25,7 @@ from cohortlens.llm import words as W
 from cohortlens.session import materialize, run_dir
 
 CACHE = "content string, tokenizer string, n_tokens long"
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 LIMIT = 4096  # tokens of a context window
 # A piece cannot stand alone where white space or an invisible character meets a space, nor
 # beside the model's own sign for a space.

@@ -36,7 +36,7 @@ from cohortlens.llm.bits import Bits
 from cohortlens.session import run_dir
 
 END_ID = 2
-SLICE_BYTES = 32 << 20  # text encoded at once; more text repeats more pieces
+SLICE_BYTES = 16 << 20  # text encoded at once; more text repeats more pieces
 KEYS_PER_PART = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
