@@ -31,6 +31,7 @@ from cohortlens.session import materialize
 
 FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
+PIECES = 8  # in which a task works through its contexts
 CLASSES = 1 << 16
 END = W.mix(np.array([CLASSES], np.uint64))[0]  # the token that closes a text, and stands before it
 _HELD = 1 << 15  # flag beside a document's row number
@@ -206,7 +207,7 @@ def _send_tokens(parts: int):
     return run
 
 
-def _score_part(single, scratch_file=tempfile.TemporaryFile):
+def _score_part(single):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, rows = [], []
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -224,32 +225,43 @@ def _score_part(single, scratch_file=tempfile.TemporaryFile):
         key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
         count = np.frombuffer(b"".join(r["counts"] for r in rows), "<u4").astype(np.int64)
         gram = np.frombuffer(b"".join(r["grams"] for r in rows), _GRAM)
-        sizes = [len(r["grams"]) // _GRAM.itemsize for r in rows]
+        size = np.array([len(r["grams"]) // _GRAM.itemsize for r in rows])
         at = np.array([r["at"] for r in rows])
         rows.clear()
-        learnt = gram["row"] < _HELD
-        words, word = np.unique(key, return_inverse=True)
-        run_of = np.repeat(np.arange(len(key)), count)
-        seen = np.bincount(word, np.bincount(run_of[learnt], minlength=len(key)), len(words))
-        of_class = (words >> np.uint64(48)).astype(np.int64)
-        room = np.bincount(of_class, seen + (seen > 0), CLASSES) + 1
-        word = word[run_of]
-        last = of_class[word]
-        before, following = gram["before"].astype(np.int64), gram["next"].astype(np.int64)
-        with scratch_file() as scratch:
-            trie = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch)
-            score = np.concatenate([trie.score(before[i:i + (1 << 18)], last[i:i + (1 << 18)], following[i:i + (1 << 18)])
-                                    for i in range(0, len(last), 1 << 18)])
-            del trie
-        score += np.log10((seen + 1) / room[of_class])[word]
-        docs, place = np.unique(np.repeat(at, sizes) + (gram["row"] & (_HELD - 1)), return_inverse=True)
-        sums = np.zeros(len(docs) + 1, _SUMS)
-        sums["tokens"][:-1] = np.bincount(place)
-        sums["known"][:-1] = np.bincount(place, (seen > 0)[word])
-        sums["base"][:-1] = np.bincount(place, np.log10(seen + 1)[word])
-        sums["score"][:-1] = np.bincount(place, score)
-        sums["tokens"][-1], sums["known"][-1] = seen.sum(), (seen > 0).sum()  # the whole part, at -1
-        yield out(np.append(docs, -1), sums, pa.nulls(len(sums), pa.int64()))
+        # Documents of each row of blobs get a stretch of slots.
+        stretch = np.maximum.reduceat(gram["row"] & (_HELD - 1), np.cumsum(size) - size).astype(np.int64) + 1
+        slots = np.repeat(at - np.cumsum(stretch) + stretch, stretch) + np.arange(stretch.sum())
+        sums, whole = np.zeros(len(slots), _SUMS), np.zeros(1, _SUMS)
+        start = np.cumsum(count) - count
+        shift = np.repeat(np.cumsum(stretch) - stretch, size).astype(np.int32)
+        of_key = (key >> np.uint64(48)).astype(np.int64)
+        turn = (of_key - of_key.min()) * PIECES // (of_key.max() - of_key.min() + 1)
+        for piece in range(PIECES):  # contexts do not depend on each other, so a few are held at a time
+            own = np.flatnonzero(turn == piece)
+            if not len(own):
+                continue
+            n = count[own]
+            tokens = np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            some, place = gram[tokens], shift[tokens] + (gram["row"][tokens] & (_HELD - 1))
+            learnt = some["row"] < _HELD
+            words, word = np.unique(key[own], return_inverse=True)
+            word = np.repeat(word, n)
+            seen = np.bincount(word[learnt], minlength=len(words))
+            of_class = (words >> np.uint64(48)).astype(np.int64)
+            room = np.bincount(of_class, seen + (seen > 0), CLASSES) + 1
+            last = of_class[word]
+            before, following = some["before"].astype(np.int64), some["next"].astype(np.int64)
+            with tempfile.TemporaryFile() as scratch:
+                score = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch).score(before, last, following)
+            score += np.log10((seen + 1) / room[of_class])[word]
+            sums["tokens"] += np.bincount(place, minlength=len(slots))
+            for name, values in (("known", (seen > 0)[word]), ("base", np.log10(seen + 1)[word]), ("score", score)):
+                sums[name] += np.bincount(place, values, len(slots)).astype(sums[name].dtype)
+            whole["tokens"] += seen.sum()
+            whole["known"] += (seen > 0).sum()
+        filled = sums["tokens"] > 0
+        yield out(slots[filled], sums[filled], pa.nulls(int(filled.sum()), pa.int64()))
+        yield out(np.array([-1]), whole, pa.nulls(1, pa.int64()))  # the whole part
 
     return run
 
