@@ -85,7 +85,13 @@ def lab_event_rows(patient: DataFrame, visit: DataFrame, visitstandard: DataFram
             .join(tests, "investigationid", "inner"))
 
 
-def _lab_projection(rows: DataFrame) -> DataFrame:
+def lab_facts(patient: DataFrame, visit: DataFrame, visitstandard: DataFrame,
+              investigation: DataFrame) -> DataFrame:
+    """The columns of :func:`lab_events` with repeats kept, for reductions that ignore repeats."""
+    return _lab_columns(lab_event_rows(patient, visit, visitstandard, investigation))
+
+
+def _lab_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("regnum").alias("id"),
         F.col("pin").alias("pn"),
@@ -95,7 +101,11 @@ def _lab_projection(rows: DataFrame) -> DataFrame:
         F.col("investigationid").alias("vid"),
         "vnm",
         F.col("centerid").alias("labcenter"),
-    ).distinct()
+    )
+
+
+def _lab_projection(rows: DataFrame) -> DataFrame:
+    return _lab_columns(rows).distinct()
 
 
 def lab_events(patient: DataFrame, visit: DataFrame, visitstandard: DataFrame,
@@ -172,12 +182,12 @@ def lab_quarantine(patient: DataFrame, visit: DataFrame, visitstandard: DataFram
 
     Reasons, in order: ``no_visit``, ``no_patient``, ``unknown_test``. Repeated rows are kept.
     """
-    visits = visit.select("visitid", "patientid", F.lit(True).alias("_visit"))
     patients = patient.select("patientid", F.lit(True).alias("_patient"))
+    visits = (visit.select("visitid", "patientid", F.lit(True).alias("_visit"))
+              .join(patients, "patientid", "left").drop("patientid"))
     tests = investigation.select("investigationid", F.lit(True).alias("_test"))
     linked = (visitstandard
               .join(visits, "visitid", "left")
-              .join(patients, "patientid", "left")
               .join(tests, "investigationid", "left"))
     reason = (F.when(F.col("_visit").isNull(), F.lit("no_visit"))
               .when(F.col("_patient").isNull(), F.lit("no_patient"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import checkpoint_dir
+from cohortlens.operators.graph import connected_components
 
 REGISTRY_COLUMNS = ("PID", "EverPos", "EverViremic", "SVRCheckLate", "CompletedTreatmentEarly",
                     "CompletedTreatmentLate", "TreatmentStartDateEarly", "TreatmentStartDateLate",
@@ -38,36 +38,17 @@ def duplicate_registrations(patient: DataFrame, keys=("regnum", "pin")) -> DataF
     return pairs.select("patientid_a", "patientid_b", shared.alias("shared"))
 
 
-def identity_groups(patient: DataFrame, keys=("regnum", "pin"), max_rounds: int = 64) -> DataFrame:
-    """Connected components of records linked transitively through shared identifiers.
+def identity_groups(patient: DataFrame, keys=("regnum", "pin")) -> DataFrame:
+    """Groups of records linked by any chain of shared identifiers; ``group_id`` is the smallest record.
 
-    Min-label propagation on the bipartite graph of records and identifier values:
-    each round a value takes the smallest label of its records and each record the
-    smallest label of its values. Every round is two aggregations with map-side
-    combining, so a value shared by a large share of records stays cheap. The loop
-    stops when no label changes; lineage is cut with reliable checkpoints in the
-    session's checkpoint folder.
+    Each record is tied to the smallest record that has the same identifier value, so a
+    value shared by many records gives one edge each, not all pairs.
     """
-    spark = patient.sparkSession
-    checkpoint_dir(spark)
-    edges = identifier_edges(patient, keys).select("patientid", "key", "value")
-    labels = patient.select("patientid", F.col("patientid").alias("group_id"))
-    for _ in range(max_rounds):
-        value_min = (edges.join(labels, "patientid", "inner")
-                     .groupBy("key", "value").agg(F.min("group_id").alias("vmin")))
-        record_min = (edges.join(value_min, ["key", "value"], "inner")
-                      .groupBy("patientid").agg(F.min("vmin").alias("cand")))
-        new_labels = (labels.join(record_min, "patientid", "left")
-                      .select("patientid", F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id"),
-                              (F.col("cand") < F.col("group_id")).alias("_changed")))
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.where(F.col("_changed")).limit(1).count()
-        labels = new_labels.select("patientid", "group_id")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    return labels
+    edges = identifier_edges(patient, keys)
+    least = edges.groupBy("key", "value").agg(F.min("patientid").alias("least"))
+    groups = connected_components(edges.join(least, ["key", "value"]), "patientid", "least")
+    return (patient.join(groups, patient["patientid"] == groups["node"], "left")
+            .select("patientid", F.coalesce("component", "patientid").alias("group_id")))
 
 
 def registry_duplicate_courses(registry: DataFrame) -> DataFrame:

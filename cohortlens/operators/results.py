@@ -47,9 +47,10 @@ def result_rule_disagreement(visitstandard: DataFrame, cfg: StudyConfig = DEFAUL
     counts = (visitstandard
               .where(F.col("investigationid").isin(*cfg.hcv_codes) & F.col("result").isNotNull())
               .groupBy("result").agg(F.count(F.lit(1)).alias("n")))
-    return (counts
-            .withColumns({"screening_class": R.screening_class("result", cfg),
-                          "confirmation_class": R.confirmation_class("result", cfg)})
+    # Exploding one struct keeps the comparison, and with it both rules, above the aggregation.
+    classes = F.struct(R.screening_class("result", cfg).alias("screening_class"),
+                       R.confirmation_class("result", cfg).alias("confirmation_class"))
+    return (counts.select("result", "n", F.explode(F.array(classes)).alias("c")).select("result", "n", "c.*")
             .where(F.col("screening_class") != F.col("confirmation_class"))
             .select("result", "screening_class", "confirmation_class", "n"))
 
@@ -70,13 +71,12 @@ def result_completeness(visitstandard: DataFrame, investigation: DataFrame,
     """
     text = F.trim(F.regexp_replace(F.col("result"), r"(?U)\s+", " "))
     missing = F.col("result").isNull() | text.isin(*values)
-    # The test catalogue is a fixed dictionary (a few dozen codes), so it is shipped to every task.
     names = investigation.select("investigationid", "name")
     counts = (visitstandard
               .groupBy("investigationid", F.year("startdate").alias("year"))
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.count_if(missing).alias("missing_text"),
                    F.count("result_num").alias("with_number")))
-    return (counts.join(F.broadcast(names), "investigationid", "left")
+    return (counts.join(names, "investigationid", "left")
             .select("investigationid", "name", "year", "rows", "missing_text", "with_number",
                     F.round(F.col("missing_text") / F.col("rows"), 6).alias("missing_share")))

@@ -10,10 +10,11 @@ as decimals so the total does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, POSITIVE, RETESTED, StudyConfig
+from cohortlens.functions.dates import followup_years
 from cohortlens.session import materialize
 
 INCIDENCE_COLUMNS = ("rows", "events", "person_years", "incidence_rate")
@@ -42,6 +43,35 @@ def incidence(cohort: DataFrame, by: list[str | Column] | None = None, where: Co
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
+def incidence_to_first_detection(cohort: DataFrame, detections: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Incidence with each patient's time ending at the first detection after cure.
+
+    ``cohort`` has ``SVR12_date``; its patients count once, however many courses they have.
+    """
+    patients = cohort.groupBy("id").agg(F.min("SVR12_date").alias("cured"), F.max("maxlbdt_conf").alias("last"))
+    rows = patients.join(detections.select("id", "detect_date"), "id", "left").withColumn(
+        "years", followup_years("cured", F.coalesce("detect_date", "last")))
+    return rows.agg(*incidence_aggregates(F.col("detect_date").isNotNull(), F.col("years"), cfg.rate_per)
+                    ).withColumnRenamed("rows", "patients")
+
+
+def retest_intervals(cohort: DataFrame, days: DataFrame, strata: tuple[str, ...] = ("sex", "trrt", "agegrl")) -> DataFrame:
+    """Quartiles of days between successive test days after cure, by each of ``strata``.
+
+    ``days`` are test days from the cure date on, with ``SVR12_date``; the first interval
+    starts at that date.
+    """
+    before = F.coalesce(F.lag("labdate").over(Window.partitionBy("id").orderBy("labdate")), F.col("SVR12_date"))
+    gaps = (days.withColumn("gap", F.datediff("labdate", before)).where("gap > 0")
+            .groupBy("id").agg(F.collect_list("gap").alias("gaps")))  # at most one a day
+    patients = cohort.select("id", *strata).distinct().join(gaps, "id", "left")
+    named = F.array(*[F.struct(F.lit(c).alias("stratifier"), F.col(c).cast("string").alias("value")) for c in strata])
+    rows = patients.select("id", "gaps", F.explode(named).alias("s")).select("id", "s.*", F.explode_outer("gaps").alias("gap"))
+    return rows.groupBy("stratifier", "value").agg(
+        F.count_distinct("id").alias("patients"), F.count_distinct(F.when(F.col("gap").isNotNull(), F.col("id"))).alias("retested"),
+        F.count("gap").alias("intervals"), *[F.percentile("gap", p / 100).alias(f"p{p}") for p in (25, 50, 75)])
+
+
 def retested() -> Column:
     return F.col("REinftested") == RETESTED
 

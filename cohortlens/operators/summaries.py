@@ -26,22 +26,6 @@ CONFIRMATION_COLUMNS = ("id", "pinf", "gender", "rrt", "mlbdt", "fnrslt", "maxlb
                         "SVR12_date", "lbcntr", "lsrslt1", "REinftested")
 
 
-def first_last(order: Column, first: dict[str, Column], last: dict[str, Column]) -> list[Column]:
-    """Aggregates taking values at the first and at the last row by ``order``.
-
-    NULL values are taken as they are; NULL order fields sort first.
-    """
-    lo = F.min(F.struct(order.alias("_k"), *[c.alias(n) for n, c in first.items()])).alias("_first")
-    hi = F.max(F.struct(order.alias("_k"), *[c.alias(n) for n, c in last.items()])).alias("_last")
-    return [lo, hi]
-
-
-def unpack_first_last(df: DataFrame, first: dict[str, str], last: dict[str, str]) -> DataFrame:
-    cols = {out: F.col(f"_first.{src}") for out, src in first.items()}
-    cols.update({out: F.col(f"_last.{src}") for out, src in last.items()})
-    return df.withColumns(cols).drop("_first", "_last")
-
-
 def extreme_if_complete(col: str, fn) -> Column:
     """``fn(col)`` when no row has a NULL ``col``, else NULL."""
     return F.when(F.count(col) == F.count(F.lit(1)), fn(col))
@@ -65,33 +49,33 @@ def registered_patients(patient: DataFrame, cfg: StudyConfig = DEFAULT) -> DataF
     return with_demographics(patient.where(F.col("regnum").isNotNull()), cfg)
 
 
+def _patient_ends(patient: DataFrame, first: list[str], last: list[str], cfg: StudyConfig) -> DataFrame:
+    """One row per registration number ``id``: fields of its first and of its last record."""
+    pats = registered_patients(patient, cfg).withColumn("id", F.col("regnum"))
+    return pats.groupBy("id").agg(F.min(F.struct("patientid", *first)).alias("p_first"),
+                                  F.max(F.struct("patientid", *last)).alias("p_last"))
+
+
 def screening_summary(patient: DataFrame, labs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row per registration number over all HCV tests with result text.
 
-    ``labs`` is the laboratory-event extract (:func:`~cohortlens.operators.extracts.lab_events`).
-    Each event pairs with every patient record of its registration number.
+    ``labs`` has the columns of :func:`~cohortlens.operators.extracts.lab_events`; repeats
+    change nothing. Tests are reduced to one row per number before patients are joined, so a
+    number with many tests is never moved whole.
     """
     events = (labs.where(F.col("rslttxt").isNotNull() & F.col("vid").isin(*cfg.hcv_codes))
-              .withColumn("class", R.screening_class("rslttxt", cfg)))
-    pats = registered_patients(patient, cfg).select(
-        "patientid", F.col("regnum").alias("id"), "pin", "sex", "route", "regdate", "deathdate")
-    pairs = events.join(pats, "id", "inner")
-    order = F.struct(F.col("labdate").isNull(), "labdate", "vid", "rslttxt", "labcenter", "patientid")
-    agg = pairs.groupBy("id").agg(
-        *first_last(order,
-                    {"pin": F.col("pin"), "vid": F.col("vid"), "cls": F.col("class")},
-                    {"sex": F.col("sex"), "route": F.col("route"), "vid": F.col("vid"), "cls": F.col("class"),
-                     "labcenter": F.col("labcenter"), "regdate": F.col("regdate"),
-                     "deathdate": F.col("deathdate")}),
+              .withColumn("cls", R.screening_class("rslttxt", cfg)))
+    test = F.struct(F.col("labdate").isNull().alias("undated"), "labdate", "vid", "rslttxt", "labcenter", "cls")
+    tests = events.groupBy("id").agg(
+        F.min(test).alias("first"), F.max(test).alias("last"),
         extreme_if_complete("labdate", F.min).alias("mlbdt"),
         extreme_if_complete("labdate", F.max).alias("maxlbdt"),
-        any_label(F.col("class") == POSITIVE, POSITIVE, NEGATIVE).alias("ever_positive"),
-    )
-    out = unpack_first_last(
-        agg,
-        {"pinf": "pin", "fvid": "vid", "fnrslt": "cls"},
-        {"gender": "sex", "rrt": "route", "lvid": "vid", "lsrslt": "cls", "lbcntr": "labcenter",
-         "patregdate": "regdate", "lddate": "deathdate"})
+        any_label(F.col("cls") == POSITIVE, POSITIVE, NEGATIVE).alias("ever_positive"))
+    out = tests.join(_patient_ends(patient, ["pin"], ["sex", "route", "regdate", "deathdate"], cfg), "id").withColumns({
+        "pinf": F.col("p_first.pin"), "fvid": F.col("first.vid"), "fnrslt": F.col("first.cls"),
+        "gender": F.col("p_last.sex"), "rrt": F.col("p_last.route"), "lvid": F.col("last.vid"),
+        "lsrslt": F.col("last.cls"), "lbcntr": F.col("last.labcenter"),
+        "patregdate": F.col("p_last.regdate"), "lddate": F.col("p_last.deathdate")})
     return with_transitions(out).select(*SCREENING_COLUMNS)
 
 
@@ -140,29 +124,43 @@ def treatment_response_tests(patient: DataFrame, labs: DataFrame, registry: Data
         "id", "labdate", "vid", "rslttxt", "class", "enddate", "weeks", "is_svr12", "post_treatment")
 
 
-def confirmation_order() -> Column:
-    return F.struct("labdate", "vid", "rslttxt", "labcenter", "patientid")
-
-
-def confirmation_summary_from_rows(rows: DataFrame) -> DataFrame:
-    """Reduce :func:`treatment_response_rows` to one row per registration number."""
-    agg = rows.groupBy("id").agg(
-        *first_last(confirmation_order(),
-                    {"pin": F.col("pin"), "cls": F.col("class")},
-                    {"sex": F.col("sex"), "route": F.col("route"), "age": F.col("age"),
-                     "agegr": F.col("agegr"), "cls": F.col("class"), "token": F.col("token"),
-                     "labcenter": F.col("labcenter")}),
-        F.min("labdate").alias("mlbdt"),
-        F.max("labdate").alias("maxlbdt"),
-        any_label(F.col("class") == POSITIVE, POSITIVE, NEGATIVE).alias("ever_positive"),
-        any_label(F.col("is_svr12"), CURED, NOT_CURED).alias("SVR12"),
-        F.min(F.when(F.col("is_svr12"), F.col("labdate"))).alias("SVR12_date"),
-    )
-    out = unpack_first_last(
-        agg,
-        {"pinf": "pin", "fnrslt": "cls"},
-        {"gender": "sex", "rrt": "route", "age": "age", "agegrl": "agegr", "lsrslt": "cls",
-         "lsrslt1": "token", "lbcntr": "labcenter"})
+def confirmation_days(patient: DataFrame, labs: DataFrame, registry: DataFrame,
+                      cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Confirmation tests before the cutoff, one row per registration number and day.
+
+    ``lo``, ``hi`` and ``positive`` are the day's first, last and first positive test; ``cured``
+    says whether a negative one lies far enough after the patient's earliest treatment end.
+    Registry courses are reduced to one row per personal number before they are linked.
+    """
+    events = labs.where(F.col("vid").isin(*cfg.confirmation_codes)
+                        & (F.col("labdate") < F.lit(cfg.cutoff.isoformat()).cast("date")))
+    if cfg.drop_missing_results:
+        events = events.where(F.col("rslttxt").isNotNull())
+    events = events.withColumn("token", R.confirmation_token("rslttxt", cfg)) \
+                   .withColumn("cls", R.classify_token("token", cfg))
+    test = F.struct("vid", "rslttxt", "labcenter", "cls", "token")
+    days = events.groupBy("id", "labdate").agg(
+        F.min(test).alias("lo"), F.max(test).alias("hi"), F.min(F.when(F.col("cls") == POSITIVE, test)).alias("positive"),
+        F.coalesce(F.bool_or(F.col("cls") == NEGATIVE), F.lit(False)).alias("negative"))
+    ends = registry.select("PID", end_date(registry).alias("enddate")).groupBy("PID").agg(F.min("enddate").alias("enddate"))
+    pins = registered_patients(patient, cfg).select(F.col("regnum").alias("id"), "pin").distinct()
+    ends = registry_link(pins, "pin", ends, cfg).groupBy("id").agg(F.min("enddate").alias("enddate"))
+    return days.join(ends, "id").withColumn("cured", F.coalesce(
+        F.col("negative") & (weeks_between("labdate", "enddate") >= cfg.cure_wait_weeks), F.lit(False)))
+
+
+def confirmation_summary_of_days(patient: DataFrame, days: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Reduce :func:`confirmation_days` to one row per registration number."""
+    tests = days.groupBy("id").agg(
+        F.min(F.struct("labdate", "lo")).alias("first"), F.max(F.struct("labdate", "hi")).alias("last"),
+        any_label(F.col("positive").isNotNull(), POSITIVE, NEGATIVE).alias("ever_positive"),
+        any_label(F.col("cured"), CURED, NOT_CURED).alias("SVR12"),
+        F.min(F.when(F.col("cured"), F.col("labdate"))).alias("SVR12_date"))
+    out = tests.join(_patient_ends(patient, ["pin"], ["sex", "route", "age", "agegr"], cfg), "id").withColumns({
+        "pinf": F.col("p_first.pin"), "mlbdt": F.col("first.labdate"), "fnrslt": F.col("first.lo.cls"),
+        "maxlbdt": F.col("last.labdate"), "gender": F.col("p_last.sex"), "rrt": F.col("p_last.route"),
+        "age": F.col("p_last.age"), "agegrl": F.col("p_last.agegr"), "lsrslt": F.col("last.hi.cls"),
+        "lsrslt1": F.col("last.hi.token"), "lbcntr": F.col("last.hi.labcenter")})
     out = out.withColumn(
         "REinftested",
         F.when(F.coalesce(F.col("maxlbdt") > F.col("SVR12_date"), F.lit(False)), F.lit(RETESTED))
@@ -174,23 +172,18 @@ def confirmation_summary(patient: DataFrame, labs: DataFrame, registry: DataFram
                          cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row per registration number over confirmation tests before the cutoff,
     with first cure date and retest status."""
-    return confirmation_summary_from_rows(treatment_response_rows(patient, labs, registry, cfg))
+    return confirmation_summary_of_days(patient, confirmation_days(patient, labs, registry, cfg), cfg)
 
 
-def first_detection_after_cure(rows: DataFrame) -> DataFrame:
-    """First positive confirmation test strictly after each patient's first cure date.
+def days_after_cure(days: DataFrame) -> DataFrame:
+    """Test days (:func:`confirmation_days`) from each patient's first cure date on, with that date."""
+    cure = days.where("cured").groupBy("id").agg(F.min("labdate").alias("SVR12_date"))
+    return days.join(cure, "id").where("labdate >= SVR12_date")
 
-    ``rows`` are :func:`treatment_response_rows`. Two aggregations by id: the cure
-    date, then the first later positive in the summary's order.
-    """
-    cure = (rows.groupBy("id").agg(F.min(F.when(F.col("is_svr12"), F.col("labdate"))).alias("SVR12_date"))
-            .where(F.col("SVR12_date").isNotNull()))
-    later = (rows.join(cure, "id", "inner")
-             .where((F.col("labdate") > F.col("SVR12_date")) & (F.col("class") == POSITIVE)))
-    first = later.groupBy("id", "SVR12_date").agg(
-        F.min(F.struct(confirmation_order().alias("_k"), F.col("labdate").alias("d"),
-                       F.col("token").alias("t"))).alias("_f"))
-    return first.select(
-        "id", "SVR12_date", F.col("_f.d").alias("detect_date"),
-        F.datediff(F.col("_f.d"), F.col("SVR12_date")).alias("days_to_detect"),
-        F.col("_f.t").alias("token"))
+
+def first_detection_after_cure(days: DataFrame) -> DataFrame:
+    """First positive confirmation test strictly after each patient's first cure date."""
+    first = (days_after_cure(days).where("labdate > SVR12_date and positive is not null")
+             .groupBy("id", "SVR12_date").agg(F.min(F.struct("labdate", "positive")).alias("f")))
+    return first.select("id", "SVR12_date", F.col("f.labdate").alias("detect_date"),
+                        F.datediff("f.labdate", "SVR12_date").alias("days_to_detect"), F.col("f.positive.token").alias("token"))

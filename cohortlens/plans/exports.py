@@ -33,7 +33,10 @@ def as_text(col: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.regexp_replace(c.cast("string"), r"\.0$", "")
+        text, plain = c.cast("string"), r"\.?0*$"
+        # Spark writes large and small numbers with an exponent; a decimal holds them in full.
+        full = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), plain, "")
+        return F.when(text.contains("E"), F.coalesce(full, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
     if isinstance(dtype, T.DecimalType):
         text = c.cast("string")
         return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
@@ -53,6 +56,7 @@ def write_dated_csv(df: DataFrame, base: str, name: str, run_date: str) -> str:
     path = dated_folder(base, name, run_date)
     (render_text(df).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 

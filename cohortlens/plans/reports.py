@@ -155,7 +155,7 @@ def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_patients_per_test(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    labs = X.lab_events(t.patient, t.visit, t.visitstandard, t.investigation)
+    labs = X.lab_facts(t.patient, t.visit, t.visitstandard, t.investigation)
     return ST.approx_distinct_per(labs, "vid", "id", "patients")
 
 
@@ -176,7 +176,7 @@ def treatment_response_tests(spark: SparkSession, folder: str, cfg: StudyConfig
 
 
 def first_detection_after_cure(spark: SparkSession, folder: str) -> DataFrame:
-    return S.first_detection_after_cure(study(spark, folder).response_rows)
+    return S.first_detection_after_cure(study(spark, folder).confirmation_days)
 
 
 def unconfirmed_screen_positives(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -262,12 +262,23 @@ def incidence_by_stratum(spark: SparkSession, folder: str) -> DataFrame:
 def incidence_by_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Reinfection incidence by the lab centre of each patient's last confirmation test.
 
-    The centre comes from the confirmation summary (one row per patient), joined to the
-    cohort by registration number; a NULL centre is a group of its own.
+    A NULL centre is a group of its own.
     """
+    cohort = C.cured_cohort(study(spark, folder).cascade_rows, extra=("lbcntr_conf",))
+    return ST.incidence(cohort.withColumnRenamed("lbcntr_conf", "centre"), by=["centre"])
+
+
+def reinfection_incidence_first_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Reinfection rate where the event is the first detectable result after cure and time ends there."""
+    st = study(spark, folder)
+    cohort = C.cured_cohort(st.cascade_rows, extra=("SVR12_date",))
+    return ST.incidence_to_first_detection(cohort, S.first_detection_after_cure(st.confirmation_days))
+
+
+def retest_interval_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of days between confirmation tests after cure, by sex, route and age band."""
     st = study(spark, folder)
-    centres = st.confirmation.select("id", F.col("lbcntr").alias("centre"))
-    return ST.incidence(st.cohort.join(centres, "id", "left"), by=["centre"])
+    return ST.retest_intervals(st.cohort, S.days_after_cure(st.confirmation_days))
 
 
 def incidence_by_genotype(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,9 +32,21 @@ class Study:
         t = self.tables
         return X.lab_events(t.patient, t.visit, t.visitstandard, t.investigation)
 
+    @cached_property
+    def lab_facts(self) -> DataFrame:
+        """Lab events for the summaries, which repeats do not change."""
+        if self.labs_override is not None:
+            return self.labs_override
+        t = self.tables
+        return X.lab_facts(t.patient, t.visit, t.visitstandard, t.investigation)
+
+    @cached_property
+    def confirmation_days(self) -> DataFrame:
+        return S.confirmation_days(self.tables.patient, self.lab_facts, self.tables.registry, self.cfg)
+
     @cached_property
     def screening(self) -> DataFrame:
-        return S.screening_summary(self.tables.patient, self.labs, self.cfg)
+        return S.screening_summary(self.tables.patient, self.lab_facts, self.cfg)
 
     @cached_property
     def response_rows(self) -> DataFrame:
@@ -42,7 +54,7 @@ class Study:
 
     @cached_property
     def confirmation(self) -> DataFrame:
-        return S.confirmation_summary_from_rows(self.response_rows)
+        return S.confirmation_summary_of_days(self.tables.patient, self.confirmation_days, self.cfg)
 
     @cached_property
     def cascade_rows(self) -> DataFrame:

@@ -135,11 +135,21 @@ def _number_text(x: float) -> str:
     return str(int(x)) if x.is_integer() else repr(x)
 
 
-def as_date(value) -> dt.date | None:
+def first_day(content: bytes) -> dt.date:
+    """The date that number 0 stands for: workbooks count days from 1900 or, by a flag, from 1904."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        for settings in ET.fromstring(z.read("xl/workbook.xml")).iter(MAIN + "workbookPr") if (
+                "xl/workbook.xml" in z.namelist()) else ():
+            if settings.get("date1904", "0") in ("1", "true"):
+                return dt.date(1904, 1, 1)
+    return EPOCH
+
+
+def as_date(value, epoch: dt.date = EPOCH) -> dt.date | None:
     if value is None or value == "":
         return None
     if isinstance(value, float):
-        return EPOCH + dt.timedelta(days=int(value // 1))
+        return epoch + dt.timedelta(days=int(value // 1))
     return dt.date.fromisoformat(str(value)[:10])
 
 
@@ -163,14 +173,16 @@ def sheet_rows(content: bytes, sheet: str, schema: T.StructType) -> list[tuple]:
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"sheet {sheet!r} lacks columns {missing}")
-    picks = [(names.index(f.name), as_date if isinstance(f.dataType, T.DateType) else as_text)
+    epoch = first_day(content)
+    picks = [(names.index(f.name), (lambda value: as_date(value, epoch)) if isinstance(f.dataType, T.DateType) else as_text)
              for f in schema.fields]
     out = []
+    filled = 0
     for values in rows:
-        if all(v is None for v in values):
-            continue
         out.append(tuple(convert(values[i]) if i < len(values) else None for i, convert in picks))
-    return out
+        if any(v is not None for v in values):
+            filled = len(out)
+    return out[:filled]  # blank rows count up to the last filled one
 
 
 def read_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType | str | None = None,

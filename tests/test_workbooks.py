@@ -61,6 +61,7 @@ def test_sheet_rows_types_and_text():
     rows = WB.sheet_rows(workbook("Registry", ROWS, STRINGS), "Registry", STRUCT)
     assert rows == [("01234567890", " 1b", dt.date(2019, 1, 1)),
                     ("Complete ", None, dt.date(1899, 12, 30)),
+                    (None, None, None),
                     (None, "3a", dt.date(2020, 2, 29))]
 
 
@@ -73,7 +74,7 @@ def test_read_every_workbook_in_folder(spark, tmp_path):
         (tmp_path / f"book{i}.xlsx").write_bytes(workbook("Registry", ROWS, STRINGS))
     (tmp_path / "notes.txt").write_text("not a workbook")
     df = WB.read_sheet(spark, str(tmp_path), "Registry", SCHEMA)
-    assert df.count() == 9
+    assert df.count() == 12
     assert sorted(r["PID"] or "" for r in df.collect()).count("01234567890") == 3
 
 
