@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
@@ -36,7 +36,7 @@ from cohortlens.session import materialize
 WIDTH = 5
 PERCENT = 75
 ORDERS = 3
-LEADERS = 5  # sets of a block that all its others are compared with first
+LEADERS = 8  # sets of a block that all its others are compared with first
 PARITY_BITS = 1024
 
 _MEMBER = np.dtype([("doc_id", "<i8"), ("key", "<u8"), ("size", "<u4")])
@@ -223,11 +223,14 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
         _members, "doc_id long, key long, n_shingles long")
 
     # Tokens of one passage are in the same sets; one block stands for all with equal members.
-    posted = sets.select("key", "size", "parity", (F.col("size") - F.size("tokens")).alias("own"),
-                         F.explode("prefix0").alias("token"))
-    blocks = (posted.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("held"))
-              .where("n > 1").groupBy("n", "held").agg(F.min("token").alias("token")).select("token"))
-    posted = materialize(posted.join(blocks, "token"))
+    # A set's place in it is that of its first such token in the whole order.
+    facts = sets.select("key", "size", "parity", (F.col("size") - F.size("tokens")).alias("own"))
+    posted = sets.select("key", F.posexplode("prefix0").alias("place", "token"))
+    blocks = posted.groupBy("token").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("held")).where("n > 1")
+    blocks = blocks.select("token", F.min("token").over(Window.partitionBy("n", "held")).alias("block"))
+    posted = materialize(posted.join(blocks, "token").groupBy("key", F.col("block").alias("token")).agg(
+        F.min("place").alias("place")))
     leaders = posted.groupBy("token").agg(
         *[F.min(F.struct(F.xxhash64("key", F.lit(k)), "key")).alias(f"lead{k}") for k in range(LEADERS)])
     led = posted.join(leaders, "token").select("key", F.posexplode(F.array(*[f"lead{k}.key" for k in range(LEADERS)])))
@@ -236,16 +239,19 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
              .select(F.least("key", "best.col").alias("a"), F.greatest("key", "best.col").alias("b")).distinct())
     links = materialize(_linked(stars, sets, percent, orders))
     grouped = connected_components(links)
-    posted = materialize(posted.join(grouped, posted["key"] == grouped["node"], "left")
-                         .select("key", "size", "parity", "own", "token", F.coalesce("component", "key").alias("group")))
-    # Groups first, each by its most favourable figures, then their members. Tokens of one set
-    # only, and every odd bit of the other tokens' parities, are tokens in which a pair differs.
-    groups = posted.groupBy("token", "group").agg(F.max("size").alias("size"), F.min("own").alias("own"))
-    apart = (_side(groups, "a").join(_side(groups, "b"), "token")
-             .where("a_group < b_group").where(_within_reach(percent, "a_own + b_own")))
+    posted = (posted.join(grouped, posted["key"] == grouped["node"], "left")
+              .select("key", "token", "place", F.coalesce("component", "key").alias("group")))
+    mixed = posted.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    posted = materialize(posted.join(mixed, "token", "left_semi").join(facts, "key"))
+    # Tokens of one set only, and every odd bit of the other tokens' parities, are tokens in which
+    # a pair differs. With both sizes known, a pair must also meet in shorter prefixes: a set's
+    # tokens before the shared one cannot be more than the tokens that it may miss.
     odd = " + ".join(f"bit_count(a_parity[{i}] ^ b_parity[{i}])" for i in range(PARITY_BITS // 64))
-    rest = (apart.select("token", "a_group", "b_group").join(_side(posted, "a"), ["token", "a_group"])
-            .join(_side(posted, "b"), ["token", "b_group"]).where(_within_reach(percent, f"a_own + b_own + {odd}"))
+    common = f"{percent} * (a_size + b_size)"
+    rest = (_side(posted, "a").join(_side(posted, "b"), "token").where("a_group < b_group")
+            .where(f"{100 + percent} * (a_size - a_own - a_place) >= {common}")
+            .where(f"{100 + percent} * (b_size - b_own - b_place) >= {common}")
+            .where(_within_reach(percent, f"a_own + b_own + {odd}"))
             .select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct())
     grouped = connected_components(links.union(_linked(rest, sets, percent, orders)))
 
