@@ -168,7 +168,7 @@ def _prefixes(percent: int, orders: int):
         keys, which = np.unique(sets["key"], return_index=True)
         ends = np.cumsum(np.bincount(np.searchsorted(keys, sets["key"]), sets["count"], len(keys))).astype(np.int64)
         out = []
-        for key, size, a, b in zip(keys.view(np.int64).tolist(), sets["size"][which].tolist(), [0, *ends[:-1]], ends,
+        for key, size, a, b in zip(keys.view(np.int64).tolist(), sets["size"][which].tolist(), ends - np.diff(ends, prepend=0), ends,
                                    strict=True):
             token = tokens[a:b]
             # Linked sets share at least this many tokens; the prefix is one longer than the rest.
