@@ -176,6 +176,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(
             ":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
-    count = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    def number_of(kind: int):  # a second argument of the lambda would be the position in the array
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     return find_secrets(spark.read.parquet(f"{folder}/documents.parquet")).select(
-        "doc_id", *count, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "random")).alias("spans"))
+        "doc_id", *map(number_of, range(3)), F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "random")).alias("spans"))
