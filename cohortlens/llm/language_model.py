@@ -34,9 +34,11 @@ DISCOUNT = 0.75
 PIECES = 8  # in which a task works through its contexts
 CLASSES = 1 << 16
 END = W.mix(np.array([CLASSES], np.uint64))[0]  # the token that closes a text, and stands before it
+WHOLE = -1  # in place of a block of documents: the sums over all training tokens
 _HELD = 1 << 15  # flag beside a document's row number
 _GRAM = np.dtype([("before", "<u2"), ("next", "<u2"), ("row", "<u2")])
 _SUMS = np.dtype([("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
+_PARTIAL = np.dtype([("row", "<u2"), *_SUMS.descr])
 
 
 class Quantised:
@@ -213,27 +215,27 @@ def _score_part(single):
         for row in (row for batch in batches for row in batch.to_pylist()):
             (rows if row["ids"] is None else ids).append(row)
 
-        def out(at: np.ndarray, sums: np.ndarray, doc_id: pa.Array) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), doc_id, *[pa.array(sums[n].copy()) for n in _SUMS.names]],
-                                              names=["at", "doc_id", *_SUMS.names])
+        def out(at: list[int], ids: list, sums: list[bytes | None]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(at, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.binary())], names=["at", "ids", "sums"])
 
-        for row in ids:
-            n = len(row["ids"])
-            yield out(row["at"] + np.arange(n), np.zeros(n, _SUMS), pa.array(row["ids"], pa.int64()))
+        if ids:
+            yield out([r["at"] for r in ids], [r["ids"] for r in ids], [None] * len(ids))
         if not rows:
             return
         key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
         count = np.frombuffer(b"".join(r["counts"] for r in rows), "<u4").astype(np.int64)
         gram = np.frombuffer(b"".join(r["grams"] for r in rows), _GRAM)
         size = np.array([len(r["grams"]) // _GRAM.itemsize for r in rows])
-        at = np.array([r["at"] for r in rows])
+        at = [r["at"] for r in rows]
         rows.clear()
-        # Documents of each row of blobs get a stretch of slots.
+        # Documents of each block get a stretch of slots.
         stretch = np.maximum.reduceat(gram["row"] & (_HELD - 1), np.cumsum(size) - size).astype(np.int64) + 1
-        slots = np.repeat(at - np.cumsum(stretch) + stretch, stretch) + np.arange(stretch.sum())
-        sums, whole = np.zeros(len(slots), _SUMS), np.zeros(1, _SUMS)
+        ends = np.cumsum(stretch)
+        sums, whole = np.zeros(stretch.sum(), _PARTIAL), np.zeros(1, _PARTIAL)
+        sums["row"] = np.arange(len(sums)) - np.repeat(ends - stretch, stretch)
         start = np.cumsum(count) - count
-        shift = np.repeat(np.cumsum(stretch) - stretch, size).astype(np.int32)
+        shift = np.repeat(ends - stretch, size).astype(np.int32)
         of_key = (key >> np.uint64(48)).astype(np.int64)
         turn = (of_key - of_key.min()) * PIECES // (of_key.max() - of_key.min() + 1)
         for piece in range(PIECES):  # contexts do not depend on each other, so a few are held at a time
@@ -254,18 +256,36 @@ def _score_part(single):
             with tempfile.TemporaryFile() as scratch:
                 score = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch).score(before, last, following)
             score += np.log10((seen + 1) / room[of_class])[word]
-            sums["tokens"] += np.bincount(place, minlength=len(slots))
+            sums["tokens"] += np.bincount(place, minlength=len(sums))
             for name, values in (("known", (seen > 0)[word]), ("base", np.log10(seen + 1)[word]), ("score", score)):
-                sums[name] += np.bincount(place, values, len(slots)).astype(sums[name].dtype)
+                sums[name] += np.bincount(place, values, len(sums)).astype(sums[name].dtype)
             whole["tokens"] += seen.sum()
             whole["known"] += (seen > 0).sum()
-        filled = sums["tokens"] > 0
-        yield out(slots[filled], sums[filled], pa.nulls(int(filled.sum()), pa.int64()))
-        yield out(np.array([-1]), whole, pa.nulls(1, pa.int64()))  # the whole part
+        # The sums go back by block, as the tokens came.
+        own = [sums[b - n:b] for b, n in zip(ends, stretch, strict=True)]
+        yield out([*at, WHOLE], [None] * (len(at) + 1), [x[x["tokens"] > 0].tobytes() for x in [*own, whole]])
 
     return run
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document: the partial sums of its block from all ranges, added up."""
+    ids: dict[int, list] = {WHOLE: [None]}
+    sums: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for at, own, partial in zip(*[batch[c].to_pylist() for c in ("at", "ids", "sums")], strict=True):
+            if own is not None:
+                ids[at] = own
+            else:
+                sums.setdefault(at, []).append(partial)
+    for at, blobs in sums.items():
+        part = np.frombuffer(b"".join(blobs), _PARTIAL)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([at == WHOLE] * len(ids[at])), pa.array(ids[at], pa.int64()),
+             *[pa.array(np.bincount(part["row"], part[n], len(ids[at])).astype(_SUMS[n])) for n in _SUMS.names]],
+            names=["whole", "doc_id", *_SUMS.names])
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Per document: fold, token counts, score of the base model and of the trigram model."""
     spark = docs.sparkSession
@@ -276,11 +296,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sent = numbered.mapInArrow(_send_tokens(parts), "part int, at long, keys binary, counts binary, grams binary, ids array<long>")
     sums = materialize(
         sent.repartitionById(parts, "part")
-        .mapInArrow(_score_part(single), "at long, doc_id long, tokens long, known long, base double, score double")
-        .groupBy("at").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in _SUMS.names]))
-    total = sums.where("at = -1").first()
+        .mapInArrow(_score_part(single), "at long, ids array<long>, sums binary").repartition(parts, "at")
+        .mapInArrow(_add_up, "whole boolean, doc_id long, tokens long, known long, base double, score double"))
+    total = sums.where("whole").first()
     n, different = (total["tokens"], total["known"]) if total else (0, 0)
-    return sums.where("at >= 0").select(
+    return sums.where("not whole").select(
         "doc_id", (F.crc32(F.coalesce("doc_id", F.lit(0)).cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
         F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * float(np.log10(n + different + 1))).alias("base_score"), "score")
