@@ -32,6 +32,7 @@ from cohortlens.session import materialize
 FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
 PIECES = 8  # in which a task works through its contexts
+AT_ONCE = 1 << 17  # tokens looked up at once
 CLASSES = 1 << 16
 END = W.mix(np.array([CLASSES], np.uint64))[0]  # the token that closes a text, and stands before it
 WHOLE = -1  # in place of a block of documents: the sums over all training tokens
@@ -254,7 +255,11 @@ def _score_part(single):
             last = of_class[word]
             before, following = some["before"].astype(np.int64), some["next"].astype(np.int64)
             with tempfile.TemporaryFile() as scratch:
-                score = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch).score(before, last, following)
+                trie = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch)
+                score = np.empty(len(last))
+                for i in range(0, len(last), AT_ONCE):  # a common word may fill the piece
+                    some = slice(i, i + AT_ONCE)
+                    score[some] = trie.score(before[some], last[some], following[some])
             score += np.log10((seen + 1) / room[of_class])[word]
             sums["tokens"] += np.bincount(place, minlength=len(sums))
             for name, values in (("known", (seen > 0)[word]), ("base", np.log10(seen + 1)[word]), ("score", score)):
