@@ -1,10 +1,11 @@
 """Language-model scoring with a trigram model held in compact tries, one for each range of contexts.
 
-The model predicts word classes (the top 16 bits of a word's hash) from the two classes before
-them, with absolute discounting, and the word within its class by its count. Every token is sent
-once, packed, to the task that owns the class before the predicted word. That task counts the
-training tokens, builds its part of the model and scores all tokens with it. No task and no
-driver holds the whole model, and the counts cover every training document.
+The model predicts each word from the two words before it, with absolute discounting. Every
+token is sent once, packed, to the task that owns the word before the predicted one. That task
+counts the training tokens, numbers the words it meets, builds its part of the model and scores
+all tokens with it. How often a predicted word occurs in the whole corpus is counted before, and
+sent to the tasks that predict it. No task and no driver holds the whole model or vocabulary, and
+the counts cover every training document.
 
 A trie level is a rising sequence in Elias-Fano form: low bits as bytes, high bits in unary,
 with probabilities quantised to one byte. Levels lie in a memory-mapped scratch file while the
@@ -33,11 +34,9 @@ FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
 PIECES = 8  # in which a task works through its contexts
 AT_ONCE = 1 << 17  # tokens looked up at once
-CLASSES = 1 << 16
-END = W.mix(np.array([CLASSES], np.uint64))[0]  # the token that closes a text, and stands before it
-WHOLE = -1  # in place of a block of documents: the sums over all training tokens
+END = W.mix(np.array([1 << 16], np.uint64))[0]  # the token that closes a text, and stands before it
 _HELD = 1 << 15  # flag beside a document's row number
-_GRAM = np.dtype([("before", "<u2"), ("next", "<u2"), ("row", "<u2")])
+_GRAM = np.dtype([("before", "<u4"), ("next", "<u4"), ("row", "<u2")])
 _SUMS = np.dtype([("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
 _PARTIAL = np.dtype([("row", "<u2"), *_SUMS.descr])
 
@@ -55,12 +54,12 @@ class Quantised:
 
 
 class Level:
-    """A strictly rising sequence in Elias-Fano form. An element is parent * 2**16 + child."""
+    """A strictly rising sequence in Elias-Fano form. An element is parent * 2**width + child."""
 
     def __init__(self, values: np.ndarray, scratch) -> None:
         self.length = len(values)
         spread = int(values[-1]) // len(values) if len(values) else 1
-        self.shift = 8 if spread < 1 << 16 else 16 if spread < 1 << 24 else 32
+        self.shift = 8 if spread < 1 << 12 else 16 if spread < 1 << 20 else 32
         high = (values >> self.shift).astype(np.int64)
         unary = np.zeros(self.length + (int(high[-1]) if len(high) else 0) + 2, bool)
         unary[high + np.arange(self.length)] = True  # a one for each element, a zero for each step up
@@ -110,26 +109,31 @@ def _mapped(values: np.ndarray, scratch) -> np.ndarray:
 
 
 class Trie:
-    """Trigram model of the contexts of one range: classes ``before``, ``last``, then ``next``."""
+    """Trigram model of the contexts of one range: words ``before``, ``last``, then ``following``.
+
+    Words are numbers; ``single`` is the chance of each number that ``following`` may have.
+    """
 
     def __init__(self, before: np.ndarray, last: np.ndarray, following: np.ndarray, single: np.ndarray, scratch) -> None:
         def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return np.unique(values, return_counts=True)
 
-        pairs, n_pairs = counted(last << 16 | following)
-        self.last, at, n_last = np.unique(pairs >> 16, return_inverse=True, return_counts=True)
+        self.width = width = len(single).bit_length()
+        self.child = child = (1 << width) - 1
+        pairs, n_pairs = counted(last << width | following)
+        self.last, at, n_last = np.unique(pairs >> width, return_inverse=True, return_counts=True)
         total = np.bincount(at, n_pairs, len(self.last))
         self.backoff = Quantised(np.log10(DISCOUNT * n_last / total)) if len(total) else Quantised(total)
-        chance = (n_pairs - DISCOUNT) / total[at] + DISCOUNT * n_last[at] / total[at] * single[pairs & (CLASSES - 1)]
+        chance = (n_pairs - DISCOUNT) / total[at] + DISCOUNT * n_last[at] / total[at] * single[pairs & child]
         self.single, self.pairs, self.pair_chance = np.log10(single), Level(pairs, scratch), Quantised(np.log10(chance))
 
-        contexts, at = np.unique(last << 16 | before, return_inverse=True)
-        triples, n = counted(at << 16 | following)
-        context = triples >> 16
+        contexts, at = np.unique(last << width | before, return_inverse=True)
+        triples, n = counted(at << width | following)
+        context = triples >> width
         total, n_next = np.bincount(context, n, len(contexts)), np.bincount(context, minlength=len(contexts))
         self.contexts = Level(contexts, scratch)
         self.context_backoff = Quantised(np.log10(DISCOUNT * n_next / total) if len(total) else total)
-        lower = 10 ** self._pair(contexts[context] >> 16, triples & (CLASSES - 1))
+        lower = 10 ** self._pair(contexts[context] >> width, triples & child)
         chance = (n - DISCOUNT) / total[context] + DISCOUNT * n_next[context] / total[context] * lower
         self.triples, self.triple_chance = Level(triples, scratch), Quantised(np.log10(chance))
 
@@ -139,17 +143,17 @@ class Trie:
             return out
         at = np.minimum(np.searchsorted(self.last, last), len(self.last) - 1)
         out = out + np.where(self.last[at] == last, self.backoff[at], 0)
-        found = self.pairs.find(last << 16 | following)
+        found = self.pairs.find(last << self.width | following)
         return np.where(found >= 0, self.pair_chance[found], out) if self.pairs.length else out
 
     def score(self, before: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """log10 probability of each class ``following`` after ``before`` and ``last``."""
+        """log10 probability of each word ``following`` after ``before`` and ``last``."""
         out = self._pair(last, following)
-        context = self.contexts.find(last << 16 | before)
+        context = self.contexts.find(last << self.width | before)
         if not self.contexts.length:
             return out
         out = out + np.where(context >= 0, self.context_backoff[context], 0)
-        found = self.triples.find(np.where(context >= 0, context << 16 | following, -1))
+        found = self.triples.find(np.where(context >= 0, context << self.width | following, -1))
         return np.where(found >= 0, self.triple_chance[found], out)
 
 
@@ -167,54 +171,125 @@ def _held_out(doc_ids: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(str(x or 0).encode()) % FOLDS == HELD_OUT for x in doc_ids.to_pylist()], bool)
 
 
-def class_counts(docs: DataFrame) -> np.ndarray:
-    """Training tokens of each class; one number for each of :data:`CLASSES`."""
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers, compressed with their lowest bytes in a row, then the next ones and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    n, size = int.from_bytes(data[:4], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray, spare: int = 0) -> bytes:
+    """Keys in ascending order, without their ``spare`` lowest bits."""
+    return _packed(np.diff(keys >> np.uint64(spare), prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes, spare: int = 0) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64) << np.uint64(spare)
+
+
+def _part(key: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` ranges each key falls in."""
+    return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _around(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after each token. Every text starts with the end token, which also follows it."""
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    before, following = np.roll(word, 1), np.roll(word, -1)
+    before[first], following[first - 1] = word[0], word[0]
+    return before, following
+
+
+def _send_words(parts: int):
+    """The words of each block with their training tokens, and the ranges of contexts that they follow."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
         for batch, key, row in _tokens(batches):
-            total += np.bincount(key[~_held_out(batch["doc_id"])[row]] >> np.uint64(48), minlength=CLASSES)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["class", "n"])
+            words, word = np.unique(key, return_inverse=True)
+            count = np.bincount(word[~_held_out(batch["doc_id"])[row]], minlength=len(words)).astype("<u4")
+            followed, context = np.divmod(np.unique(_around(word, row)[1] * parts + _part(key, parts)), parts)
+            n, context = np.bincount(followed, minlength=len(words)).astype("<u4"), context.astype("<u4")
+            cut = np.searchsorted(_part(words, parts), np.arange(parts + 1))
+            at = np.searchsorted(followed, cut)
+            out = [(p, _packed_keys(words[a:b]), _packed(count[a:b]), _packed(n[a:b]), _packed(context[at[p]:at[p + 1]]))
+                   for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], pa.binary() if i else pa.int32()) for i in range(5)],
+                names=["part", "keys", "counts", "followed", "contexts"])
+
+    return run
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training tokens of the words of one range, for each range of contexts that they follow.
 
-    out = np.zeros(CLASSES)
-    rows = docs.select("doc_id", "text").mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
-    out[rows["class"].to_numpy(int)] = rows["n"]
-    return out
+    The first row also has the number of all these tokens and of their different words. ``spare``
+    is how many of the 32 lowest bits of keys are not needed to tell the words apart.
+    """
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
+        return
+    key = np.concatenate([_unpacked_keys(x) for batch in rows for x in batch["keys"].to_pylist()])
+    count, n, context = (np.concatenate([_unpacked(x, "<u4") for batch in rows for x in batch[name].to_pylist()])
+                         for name in ("counts", "followed", "contexts"))
+    words, word = np.unique(key, return_inverse=True)
+    total = np.bincount(word, count, len(words)).astype("<i8")
+    part, word = np.divmod(np.unique(context * np.int64(len(words)) + np.repeat(word, n)), len(words))
+    part, first = np.unique(part, return_index=True)
+    own = np.split(word, first[1:])
+    spare = min(int((words[1:] ^ words[:-1]).min(initial=1 << 32)).bit_length() - 1, 32)  # ranges differ above these
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int32()), pa.array([_packed_keys(words[x]) for x in own], pa.binary()),
+         pa.array([_packed(total[x]) for x in own], pa.binary()),
+         *[pa.array([int(x), *[0] * (len(part) - 1)], pa.int64()) for x in (total.sum(), np.count_nonzero(total))],
+         pa.array([spare] * len(part), pa.int32())],
+        names=["part", "keys", "counts", "tokens", "different", "spare"])
 
 
-def _send_tokens(parts: int):
+def _code(words: int) -> str:
+    """Type of the numbers of so many words."""
+    return "<u2" if words <= 1 << 16 else "<u4"
+
+
+_SENT = {"part": pa.int32(), "at": pa.int64(), "keys": pa.binary(), "counts": pa.binary(), "near": pa.binary(),
+         "grams": pa.binary(), "rows": pa.binary(), "ids": pa.list_(pa.int64())}
+
+
+def _send_tokens(parts: int, spare: int):
+    """The tokens of each block by range, with numbers for the words around them; ``near`` has their keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, key, row in _tokens(batches):
-            word_class = (key >> np.uint64(48)).astype(np.uint16)
-            closing = np.uint16(END >> np.uint64(48))
-            gram = np.zeros(len(key), _GRAM)
-            gram["before"][1:], gram["next"][:-1] = word_class[:-1], word_class[1:]
-            first = np.flatnonzero(np.diff(row, prepend=-1))
-            gram["before"][first], gram["next"][np.append(first[1:], len(key)) - 1] = closing, closing
-            gram["row"] = row | _held_out(batch["doc_id"])[row] * _HELD
-            order = np.argsort(key, kind="stable")
-            key, gram = key[order], gram[order]
-            start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-            count = np.diff(start, append=len(key)).astype("<u4")
-            part = ((key[start] >> np.uint64(48)) * np.uint64(parts) >> np.uint64(16)).astype(np.int64)
-            cut, start = np.searchsorted(part, np.arange(parts + 1)), np.append(start, len(key))
+            words, word = np.unique(key, return_inverse=True)
+            order = np.argsort(word, kind="stable")
+            around = np.stack(_around(word, row))[:, order].astype(np.int32)
+            row = (row | _held_out(batch["doc_id"])[row] * _HELD)[order].astype("<u2")
+            count = np.bincount(word, minlength=len(words)).astype("<u4")
+            cut = np.searchsorted(_part(words, parts), np.arange(parts + 1))
+            start = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[cut]
             at, ids = batch["at"][0].as_py(), batch["doc_id"].cast(pa.int64()).to_pylist()
-            out = [(p, at, key[start[a:b]].tobytes(), count[a:b].tobytes(), gram[start[a]:start[b]].tobytes(), None)
-                   for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
-            out.append((at % parts, at, b"", b"", b"", ids))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in out], t) for i, t in enumerate(
-                    (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())))],
-                names=["part", "at", "keys", "counts", "grams", "ids"])
+            out = []
+            for p in np.flatnonzero(np.diff(cut)).tolist():
+                a, b, own = cut[p], cut[p + 1], slice(start[p], start[p + 1])
+                near, gram = np.unique(around[:, own], return_inverse=True)
+                out.append((p, at, _packed_keys(words[a:b], spare), _packed(count[a:b]), _packed_keys(words[near], spare),
+                            _packed(gram.astype(_code(len(near))).ravel()), _packed(row[own]), None))
+            out.append((at % parts, at, *[b""] * 5, ids))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(_SENT.values())],
+                                             names=list(_SENT))
 
     return run
 
 
-def _score_part(single):
+def _score_part(room: int, spare: int):
+    """Score the tokens of one range; a word's chance by itself is one more than its count, of ``room``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, rows = [], []
+        ids, rows, counted = [], [], []
         for row in (row for batch in batches for row in batch.to_pylist()):
-            (rows if row["ids"] is None else ids).append(row)
+            (counted if row["at"] is None else rows if row["ids"] is None else ids).append(row)
 
         def out(at: list[int], ids: list, sums: list[bytes | None]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -224,20 +299,33 @@ def _score_part(single):
             yield out([r["at"] for r in ids], [r["ids"] for r in ids], [None] * len(ids))
         if not rows:
             return
-        key = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-        count = np.frombuffer(b"".join(r["counts"] for r in rows), "<u4").astype(np.int64)
-        gram = np.frombuffer(b"".join(r["grams"] for r in rows), _GRAM)
-        size = np.array([len(r["grams"]) // _GRAM.itemsize for r in rows])
+        key = np.concatenate([_unpacked_keys(r["keys"], spare) for r in rows])
+        count = np.concatenate([_unpacked(r["counts"], "<u4") for r in rows]).astype(np.int64)
+        size = np.array([int.from_bytes(r["rows"][:4], "little") for r in rows])
         at = [r["at"] for r in rows]
-        rows.clear()
+        near = [_unpacked_keys(r["near"], spare) for r in rows]
+        vocabulary, number = np.unique(np.concatenate(near), return_inverse=True)
+        number = np.split(number.astype(np.uint32), np.cumsum([len(x) for x in near])[:-1])
+        single = np.ones(len(vocabulary))
+        for row in counted:
+            own = _unpacked_keys(row["keys"]) >> np.uint64(spare) << np.uint64(spare)
+            single[np.searchsorted(vocabulary, own)] += _unpacked(row["counts"], "<i8")
+        single /= room
+        gram, end = np.empty(size.sum(), _GRAM), 0
+        for i, (own, n) in enumerate(zip(number, size.tolist(), strict=True)):
+            row, rows[i], some = rows[i], None, gram[end:end + n]
+            some["before"], some["next"] = own[_unpacked(row["grams"], _code(len(own))).reshape(2, n)]
+            some["row"] = _unpacked(row["rows"], "<u2")
+            end += n
+        del near, number, counted, row
         # Documents of each block get a stretch of slots.
         stretch = np.maximum.reduceat(gram["row"] & (_HELD - 1), np.cumsum(size) - size).astype(np.int64) + 1
         ends = np.cumsum(stretch)
-        sums, whole = np.zeros(stretch.sum(), _PARTIAL), np.zeros(1, _PARTIAL)
+        sums = np.zeros(stretch.sum(), _PARTIAL)
         sums["row"] = np.arange(len(sums)) - np.repeat(ends - stretch, stretch)
         start = np.cumsum(count) - count
         shift = np.repeat(ends - stretch, size).astype(np.int32)
-        of_key = (key >> np.uint64(48)).astype(np.int64)
+        of_key = (key >> np.uint64(32)).astype(np.int64)
         turn = (of_key - of_key.min()) * PIECES // (of_key.max() - of_key.min() + 1)
         for piece in range(PIECES):  # contexts do not depend on each other, so a few are held at a time
             own = np.flatnonzero(turn == piece)
@@ -248,34 +336,28 @@ def _score_part(single):
             some, place = gram[tokens], shift[tokens] + (gram["row"][tokens] & (_HELD - 1))
             learnt = some["row"] < _HELD
             words, word = np.unique(key[own], return_inverse=True)
-            word = np.repeat(word, n)
-            seen = np.bincount(word[learnt], minlength=len(words))
-            of_class = (words >> np.uint64(48)).astype(np.int64)
-            room = np.bincount(of_class, seen + (seen > 0), CLASSES) + 1
-            last = of_class[word]
+            last = np.repeat(word, n)
+            seen = np.bincount(last[learnt], minlength=len(words))
             before, following = some["before"].astype(np.int64), some["next"].astype(np.int64)
             with tempfile.TemporaryFile() as scratch:
-                trie = Trie(before[learnt], last[learnt], following[learnt], single.value, scratch)
+                trie = Trie(before[learnt], last[learnt], following[learnt], single, scratch)
                 score = np.empty(len(last))
                 for i in range(0, len(last), AT_ONCE):  # a common word may fill the piece
                     some = slice(i, i + AT_ONCE)
                     score[some] = trie.score(before[some], last[some], following[some])
-            score += np.log10((seen + 1) / room[of_class])[word]
             sums["tokens"] += np.bincount(place, minlength=len(sums))
-            for name, values in (("known", (seen > 0)[word]), ("base", np.log10(seen + 1)[word]), ("score", score)):
+            for name, values in (("known", (seen > 0)[last]), ("base", np.log10(seen + 1)[last]), ("score", score)):
                 sums[name] += np.bincount(place, values, len(sums)).astype(sums[name].dtype)
-            whole["tokens"] += seen.sum()
-            whole["known"] += (seen > 0).sum()
         # The sums go back by block, as the tokens came.
         own = [sums[b - n:b] for b, n in zip(ends, stretch, strict=True)]
-        yield out([*at, WHOLE], [None] * (len(at) + 1), [x[x["tokens"] > 0].tobytes() for x in [*own, whole]])
+        yield out(at, [None] * len(at), [x[x["tokens"] > 0].tobytes() for x in own])
 
     return run
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document: the partial sums of its block from all ranges, added up."""
-    ids: dict[int, list] = {WHOLE: [None]}
+    ids: dict[int, list] = {}
     sums: dict[int, list[bytes]] = {}
     for batch in batches:
         for at, own, partial in zip(*[batch[c].to_pylist() for c in ("at", "ids", "sums")], strict=True):
@@ -286,26 +368,25 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for at, blobs in sums.items():
         part = np.frombuffer(b"".join(blobs), _PARTIAL)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([at == WHOLE] * len(ids[at])), pa.array(ids[at], pa.int64()),
+            [pa.array(ids[at], pa.int64()),
              *[pa.array(np.bincount(part["row"], part[n], len(ids[at])).astype(_SUMS[n])) for n in _SUMS.names]],
-            names=["whole", "doc_id", *_SUMS.names])
+            names=["doc_id", *_SUMS.names])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Per document: fold, token counts, score of the base model and of the trigram model."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = class_counts(docs)
-    single = spark.sparkContext.broadcast((counts + 1) / (counts.sum() + CLASSES))  # half a MB
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("at"))
-    sent = numbered.mapInArrow(_send_tokens(parts), "part int, at long, keys binary, counts binary, grams binary, ids array<long>")
-    sums = materialize(
-        sent.repartitionById(parts, "part")
-        .mapInArrow(_score_part(single), "at long, ids array<long>, sums binary").repartition(parts, "at")
-        .mapInArrow(_add_up, "whole boolean, doc_id long, tokens long, known long, base double, score double"))
-    total = sums.where("whole").first()
-    n, different = (total["tokens"], total["known"]) if total else (0, 0)
-    return sums.where("not whole").select(
+    counted = materialize(
+        docs.select("doc_id", "text").mapInArrow(_send_words(parts), "part int, keys binary, counts binary, followed binary, contexts binary")
+        .repartitionById(parts, "part").mapInArrow(_count_words, "part int, keys binary, counts binary, tokens long, different long, spare int"))
+    n, different, spare = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("different"), F.min("spare")).first())
+    sent = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("at")).mapInArrow(
+        _send_tokens(parts, spare), "part int, at long, keys binary, counts binary, near binary, grams binary, rows binary, ids array<long>")
+    sums = (sent.unionByName(counted.select("part", "keys", "counts"), allowMissingColumns=True).repartitionById(parts, "part")
+            .mapInArrow(_score_part(n + different + 1, spare), "at long, ids array<long>, sums binary").repartition(parts, "at")
+            .mapInArrow(_add_up, "doc_id long, tokens long, known long, base double, score double"))
+    return sums.select(
         "doc_id", (F.crc32(F.coalesce("doc_id", F.lit(0)).cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
         F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * float(np.log10(n + different + 1))).alias("base_score"), "score")
