@@ -2,9 +2,9 @@
 
 Known forms are found by pattern. Beyond them, long strings of an encoding's characters are
 tested for randomness: a chi-squared test of even use of the alphabet, a runs test and a test
-of serial correlation, combined by Fisher's method. Ordinary words of the same texts, put
-through the same tests, show how often text of a given length looks random. With them, the
-Benjamini-Hochberg procedure picks for each length the least randomness at which the share of
+of serial correlation, combined by Fisher's method. Different ordinary words of the same texts,
+put through the same tests, show how often text of a given length looks random; where few words
+are that long, shorter ones are joined. With them, the Benjamini-Hochberg procedure picks for each length the least randomness at which the share of
 false finds stays below ``rate``. Short strings need to look more random, or are never reported.
 
 Positions count characters (code points), ends exclusive. Defined results for odd rows: NULL
@@ -13,6 +13,7 @@ and empty texts hold nothing; repeated rows are scanned one by one.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -36,18 +37,22 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 LEAST_LENGTH = 16  # of strings tested for randomness
 LENGTH_STEP, LENGTHS = 4, 16  # strings are compared within classes of length
 BINS = 200  # of the combined p-value
-# Alphabets of encodings, narrowest first. A string of letters of one case is a word.
+ENOUGH = 1_000  # different words of a class of length, below which joined words count too
+JOINED = 1 << 16  # letters of different words joined, from each slice of the texts
+# Alphabets of encodings, narrowest first. Letters of one case, but for the first, are a word.
 ENCODINGS = (
     ("letters", "abcdefghijklmnopqrstuvwxyz"),
     ("hex", "0123456789abcdef"),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("mixed letters", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
 _ASSIGN, _ACCESS = re.compile(ASSIGN, re.IGNORECASE | re.ASCII), re.compile(ACCESS)
 _HEX = re.compile(rf"[0-9a-f]{{{LEAST_HEX},}}")  # a run matches whole, so this drops the short ones
 _STRING = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}")
+_WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]+(?![A-Za-z0-9+/_=-])")
 _FORMS = [(name, re.compile(f"[{re.escape(letters)}]+"), {c: i for i, c in enumerate(letters)}, len(letters))
           for name, letters in ENCODINGS]
 
@@ -102,7 +107,8 @@ def _cells(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     form, cell = np.full(len(strings), -1), np.zeros(len(strings), np.int64)
     for number, (name, pattern, letters, size) in enumerate(_FORMS):
         own = [i for i, s in enumerate(strings) if form[i] < 0 and pattern.fullmatch(s.lower() if number == 0 else s)
-               and (number == 0 or (any(c.isdigit() for c in s) and any(c.isalpha() for c in s)))]
+               and (s.isupper() or s[1:].islower() if number == 0 else name == "mixed letters"
+                    or (any(c.isdigit() for c in s) and any(c.isalpha() for c in s)))]
         if own:
             texts = [strings[i].lower() if number == 0 else strings[i] for i in own]
             step = np.minimum((np.array([len(s) for s in texts]) - LEAST_LENGTH) // LENGTH_STEP, LENGTHS - 1)
@@ -111,6 +117,25 @@ def _cells(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return form, cell
 
 
+def _joined(texts: list[str]) -> list[str]:
+    """Strings of each class's least length, cut from the different words of ``texts`` in a row."""
+    words: dict[str, None] = {}
+    left = JOINED
+    for m in (m for text in texts for m in _WORD.finditer(text)):
+        if (word := m[0].lower()) not in words:
+            words[word] = None
+            left -= len(word)
+            if left < 0:
+                break
+    row = "".join(words)
+    return [row[at:at + n] for n in range(LEAST_LENGTH, LEAST_LENGTH + LENGTHS * LENGTH_STEP, LENGTH_STEP)
+            for at in range(0, len(row) - n + 1, n)]
+
+
+def _named(word: str, cell: int) -> dict:
+    return {"word": int.from_bytes(hashlib.blake2b(word.lower().encode(), digest_size=8).digest(), "little", signed=True), "cell": cell}
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.slices(batches):
         texts = batch["text"].fill_null("")
@@ -123,27 +148,31 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 owner.append(i)
         form, cell = _cells([m[0] for m in strings])
         tested: list[list[dict]] = [[] for _ in base]
-        words: list[list[int]] = [[] for _ in base]
+        words: list[list[dict]] = [[] for _ in base]
+        joined = _joined(texts.to_pylist())
+        words[0] = [_named(w, LENGTHS * BINS + c) for w, c in zip(joined, _cells(joined)[1].tolist(), strict=True)]
         for m, i, f, c in zip(strings, owner, form.tolist(), cell.tolist(), strict=True):
             if f == 0:
-                words[i].append(c)
+                words[i].append(_named(m[0], c))
             elif f > 0 and not any(a < m.end() and m.start() < b for a, _, b in base[i]):
                 tested[i].append({"start": m.start(), "kind": 3, "end": m.end(), "cell": c})
         spans = [[{"start": a, "kind": k, "end": b} for a, k, b in x] for x in base]
         span = [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(spans, pa.list_(pa.struct(span))),
-             pa.array(tested, pa.list_(pa.struct([*span, ("cell", pa.int32())]))), pa.array(words, pa.list_(pa.int32()))],
+             pa.array(tested, pa.list_(pa.struct([*span, ("cell", pa.int32())]))), pa.array(words, pa.list_(pa.struct([("word", pa.int64()), ("cell", pa.int32())])))],
             names=["doc_id", "base", "tested", "words"])
 
 
-def least_randomness(words: np.ndarray, tested: np.ndarray, rate: float) -> np.ndarray:
+def least_randomness(words: np.ndarray, joined: np.ndarray, tested: np.ndarray, rate: float) -> np.ndarray:
     """For each class of length, the lowest bin of randomness to report (``BINS``: none).
 
-    ``words`` and ``tested`` count ordinary words and strings by class and bin. A class is
-    compared with the words of its own and of shorter classes, which look random more often.
+    ``words``, ``joined`` and ``tested`` count ordinary words, joined words and strings by class
+    and bin. A class is compared with words of its own length only, as shorter ones look random
+    more often.
     """
-    as_random = np.cumsum(words, axis=0)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    words = np.where(words.sum(axis=1, keepdims=True) < ENOUGH, words + joined, words)
+    as_random = words[:, ::-1].cumsum(axis=1)[:, ::-1]
     chance = (as_random + 1) / (as_random[:, :1] + 1)
     at_least = tested[:, ::-1].cumsum(axis=1)[:, ::-1]
     fine = (at_least > 0) & (chance * at_least[:, :1] <= rate * at_least)
@@ -154,15 +183,17 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     """``doc_id``, ``base`` and ``random``: spans of known forms and of strings found random."""
     span = "start: int, kind: int, end: int"
     found = materialize(docs.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id long, base array<struct<{span}>>, tested array<struct<{span}, cell: int>>, words array<int>"))
+        _scan, f"doc_id long, base array<struct<{span}>>, tested array<struct<{span}, cell: int>>, words array<struct<word: long, cell: int>>"))
 
-    def counts(cells: str) -> np.ndarray:
-        out = np.zeros(LENGTHS * BINS)
-        rows = found.select(F.explode(cells).alias("cell")).groupBy("cell").count().toPandas()  # LENGTHS * BINS at most
+    def counts(cells: DataFrame) -> np.ndarray:
+        out = np.zeros(2 * LENGTHS * BINS)
+        rows = cells.groupBy("cell").count().toPandas()  # 2 * LENGTHS * BINS at most
         out[rows["cell"].to_numpy(int)] = rows["count"]
-        return out.reshape(LENGTHS, BINS)
+        return out.reshape(2, LENGTHS, BINS)
 
-    least = F.array(*[F.lit(int(x)) for x in least_randomness(counts("words"), counts("tested.cell"), rate)])
+    words, joined = counts(found.select(F.explode("words").alias("word")).select("word.*").distinct())
+    tested = counts(found.select(F.explode("tested.cell").alias("cell")))[0]
+    least = F.array(*[F.lit(int(x)) for x in least_randomness(words, joined, tested, rate)])
     passed = F.filter("tested", lambda x: x["cell"] % BINS >= F.get(least, (x["cell"] / BINS).cast("int")))
     return found.select("doc_id", "base", F.transform(
         passed, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))).alias("random"))
