@@ -5,7 +5,8 @@ paragraph (line). It is trained here, on notices made from the templates below a
 sample of ordinary paragraphs. One part of the examples is held out to calibrate its
 probabilities. A paragraph that looks like a licence but fits no family with enough certainty is
 reported as unknown. A named family is confirmed when the paragraph holds most of the word pairs
-of one of its templates.
+of one of its templates. Notices may be wrapped: a line that looks like a licence but is not
+confirmed by itself is also judged together with the lines around it, up to the next blank line.
 
 Defined results for odd rows: NULL and empty texts have no paragraphs; lines without a word
 are not counted. Repeated rows are scanned one by one.
@@ -72,6 +73,7 @@ OTHER_NOTICES = (
 FAMILIES = (*TEMPLATES, "unknown", "none")
 UNKNOWN, NONE = len(TEMPLATES), len(TEMPLATES) + 1
 FEATURES = 1 << 15
+WRAPPED = 60  # most words of a wrapped notice; the longest template has half as many
 MOST_NONE = 0.1  # chance of being ordinary text up to which a paragraph is reported
 
 
@@ -117,6 +119,35 @@ class LicenceModel(NamedTuple):
         return max((float(np.isin(pairs, column).mean()) for f, pairs in self.templates if f == family), default=0.0)
 
 
+class Notice(NamedTuple):
+    """Lines ``start`` to ``end`` (inclusive) that state a licence; those of most agreement and fewest lines come last."""
+
+    agreement: float
+    lines: int  # below zero
+    start: int
+    end: int
+    family: int
+    probability: float
+
+
+def wrapped_notice(model: LicenceModel, words: W.Spans, first: np.ndarray, line: int, low: int, high: int, agreement: float) -> Notice | None:
+    """The best confirmed notice of several lines around ``line``, none below ``low`` or from ``high`` on."""
+    found = []
+    for a in range(line, low - 1, -1):
+        if first[line + 1] - first[a] > WRAPPED:
+            break
+        for b in range(max(line, a + 1), high):
+            if first[b + 1] - first[a] > WRAPPED:
+                break
+            key = words.key[first[a]:first[b + 1]]
+            own = features(words._replace(key=key), np.array([0, len(key)]))
+            chance = model.probabilities(own)[0]
+            family = int(chance[:NONE].argmax())
+            if family != UNKNOWN and chance[NONE] < MOST_NONE and chance[family] >= model.least:
+                found.append(Notice(model.agreement(family, own.column), a - b, a, b, family, float(chance[family])))
+    return max((x for x in found if x.agreement >= agreement), default=None)
+
+
 def _examples(texts: list[str]) -> Features:
     words = W.spans(W.texts_of(pa.array(texts)), W.NOT_ALPHANUMERIC, lower=True)
     return features(words, words.first)
@@ -173,7 +204,10 @@ def sample_paragraphs(docs: DataFrame, sample: int = 2_000) -> list[str]:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6) -> DataFrame:
-    """Per document: ``n_paragraphs`` and ``licences``, its paragraphs that state a licence."""
+    """Per document: ``n_paragraphs`` and ``licences``, its paragraphs that state a licence.
+
+    ``line`` is the first line of a notice.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES weights a family
     kind = pa.struct([("line", pa.int64()), ("family", pa.string()), ("probability", pa.float64()),
                       ("confirmed", pa.bool_())])
@@ -191,16 +225,29 @@ def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6)
             if len(first) > 1:
                 own = features(words, first)
                 chance = known.probabilities(own)
-                for i in np.flatnonzero(chance[:, NONE] < MOST_NONE):
+                number = np.searchsorted(breaks, words.start[first[:-1]])
+                blank = np.flatnonzero((np.diff(number) != 1) | (np.diff(owner) != 0)) + 1  # no wrapped notice goes on here
+                number = number - np.searchsorted(breaks, texts.offsets[owner])
+                taken = 0  # lines before this one are part of a notice
+                for i in np.flatnonzero(chance[:, NONE] < MOST_NONE).tolist():
+                    if i < taken:
+                        continue
                     family = int(chance[i, :NONE].argmax())
                     column = own.column[own.first[i]:own.first[i + 1]]
                     sure = family != UNKNOWN and chance[i, family] >= known.least
-                    text = texts.offsets[owner[i]]
-                    line = np.searchsorted(breaks, words.start[first[i]]) - np.searchsorted(breaks, text)
+                    line, probability = i, float(chance[i, family])
+                    confirmed = bool(sure and known.agreement(family, column) >= agreement)
+                    if not confirmed:
+                        at = int(np.searchsorted(blank, i, "right"))
+                        low, high = int(blank[at - 1]) if at else 0, int(blank[at]) if at < len(blank) else len(owner)
+                        notice = wrapped_notice(known, words, first, i, max(low, taken), high, agreement)
+                        if notice:
+                            line, family, probability, sure, confirmed = notice.start, notice.family, notice.probability, True, True
+                            taken = notice.end + 1
+                    taken = max(taken, i + 1) if confirmed else taken
                     found[owner[i]].append({
-                        "line": int(line), "family": FAMILIES[family if sure else UNKNOWN],
-                        "probability": float(chance[i, family]),
-                        "confirmed": bool(sure and known.agreement(family, column) >= agreement)})
+                        "line": int(number[line]), "family": FAMILIES[family if sure else UNKNOWN],
+                        "probability": probability, "confirmed": confirmed})
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(np.bincount(owner, minlength=batch.num_rows)),
                  pa.array(found, pa.list_(kind))], names=["doc_id", "n_paragraphs", "licences"])
