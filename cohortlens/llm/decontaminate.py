@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.llm import words as W
 from cohortlens.llm.bits import Bits
@@ -256,39 +257,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Dat
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("at")
 
 
+def _cut(batch: pa.RecordBatch, words: W.Spans, spans: list[np.ndarray]) -> pa.RecordBatch:
+    """``batch`` without the words in ``spans``, and without the documents of nothing else."""
+    hit = [i for i, own in enumerate(spans) if len(own)]
+    if not hit:
+        return batch
+    data, offsets = W.texts_of(batch["text"])
+    texts = batch["text"].to_pylist()
+    for i in hit:
+        parts, at = [], offsets[i]
+        for a, b in spans[i] + words.first[i]:
+            parts.append(data[at:words.start[a]].tobytes())
+            at = words.end[b - 1]
+        parts.append(data[at:offsets[i + 1]].tobytes())
+        texts[i] = b"\n".join(parts).decode()
+    columns = {n: batch[n] for n in batch.schema.names} | {"text": pa.array(texts, batch["text"].type)}
+    if "n_chars" in columns:
+        columns["n_chars"] = pa.array([len(x) if i in set(hit) else n for i, (x, n) in enumerate(
+            zip(texts, batch["n_chars"].to_pylist(), strict=True))], batch["n_chars"].type)
+    gone = {i for i in hit if not any(c.isalnum() for c in texts[i])}
+    return pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema).filter(
+        pa.array([i not in gone for i in range(batch.num_rows)]))
+
+
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; other rows stay as they are.
 
+    All blocks of the benchmark are searched in the whole text, which is cut once after the last.
     Each cut leaves a line break, so that the words around it are not read as one passage. A
     column ``n_chars`` follows the text. A document of nothing else drops out.
     """
-    for phrases in _blocks(benchmark, width):
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    schema, marks = docs.schema, "spans of earlier blocks"
+    blocks = [docs.sparkSession.sparkContext.broadcast(phrases) for phrases in _blocks(benchmark, width)]
+    for number, shared in enumerate(blocks, start=1):
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, last=number == len(blocks)) -> Iterator[pa.RecordBatch]:
             for batch, words, hits in _searched(batches, shared.value):
-                hit = [i for i, spans in enumerate(hits.spans) if len(spans)]
-                if not hit:
-                    yield batch
-                    continue
-                data, offsets = W.texts_of(batch["text"])
-                texts = batch["text"].to_pylist()
-                for i in hit:
-                    parts, at = [], offsets[i]
-                    for a, b in hits.spans[i] + words.first[i]:
-                        parts.append(data[at:words.start[a]].tobytes())
-                        at = words.end[b - 1]
-                    parts.append(data[at:offsets[i + 1]].tobytes())
-                    texts[i] = b"\n".join(parts).decode()
-                columns = {n: batch[n] for n in batch.schema.names} | {"text": pa.array(texts, batch["text"].type)}
-                if "n_chars" in columns:
-                    columns["n_chars"] = pa.array([len(x) if i in set(hit) else n for i, (x, n) in enumerate(
-                        zip(texts, batch["n_chars"].to_pylist(), strict=True))], batch["n_chars"].type)
-                gone = {i for i in hit if not any(c.isalnum() for c in texts[i])}
-                yield pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema).filter(
-                    pa.array([i not in gone for i in range(batch.num_rows)]))
-
-        docs = docs.mapInArrow(run, docs.schema)
+                spans = hits.spans
+                if marks in batch.schema.names:
+                    both = [np.concatenate([np.array(old, np.int64).reshape(-1, 2), new])
+                            for old, new in zip(batch[marks].to_pylist(), spans, strict=True)]
+                    both = [x[np.argsort(x[:, 0], kind="stable")] for x in both]
+                    spans = [merged(x[:, 0], x[:, 1] - x[:, 0]) for x in both]
+                    batch = batch.drop_columns([marks])
+                yield _cut(batch, words, spans) if last else batch.append_column(
+                    marks, pa.array([x.ravel().tolist() for x in spans], pa.list_(pa.int64())))
+
+        docs = docs.mapInArrow(run, schema if number == len(blocks) else T.StructType([*schema, T.StructField(marks, T.ArrayType(T.LongType()))]))
     return docs
 
 
