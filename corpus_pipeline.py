@@ -24,10 +24,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of lowest id of each group of near duplicates."""
-    groups = materialize(jaccard.jaccard_groups(docs))
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that of lowest id; rows without an id come last.
+
+    Rows are told apart by id and text together. Rows without words form no group, and all stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.lit("text"), "text"))
+    groups = materialize(jaccard.jaccard_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+                         .groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("n")))
+    several = groups.groupBy("component_id").agg(F.sum("n").alias("rows")).where("rows > 1").select("component_id")
+    ids = keyed.select("row_key", "doc_id").distinct()
+    grouped = materialize(groups.join(several, "component_id").join(ids, "row_key"))
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")).alias("first"))
+    repeated = grouped.join(first.select("first.row_key"), "row_key", "left_semi").where("n > 1").select("row_key")
+    others = grouped.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
+    once = keyed.join(others.union(repeated), "row_key", "left_anti")
+    return once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
