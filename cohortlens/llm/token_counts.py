@@ -41,7 +41,8 @@ def _encode(texts: DataFrame, model: bytes) -> DataFrame:
 
         encoder = SentencePieceProcessor(model_proto=shared.value)
         for batch in W.slices(batches, limit=SLICE_BYTES):
-            _, first = P.encode(batch["text"], lambda x: encoder.encode(x, num_threads=1), spaced=False, unsafe=UNSAFE)
+            _, first = P.encode(batch["text"], lambda x: P.flat_ids(encoder.encode(x.to_pylist(), num_threads=1)),
+                                spaced=False, unsafe=UNSAFE)
             yield pa.RecordBatch.from_arrays([batch["content"], pa.array(np.diff(first))], names=["content", "n_tokens"])
 
     return texts.select("content", "text").mapInArrow(run, "content string, n_tokens long")

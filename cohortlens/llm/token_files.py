@@ -18,6 +18,7 @@ match of its 32-bit fingerprint.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -36,7 +37,7 @@ from cohortlens.llm.bits import Bits
 from cohortlens.session import run_dir
 
 END_ID = 2
-SLICE_BYTES = 16 << 20  # text encoded at once; more text repeats more pieces
+SLICE_BYTES = 8 << 20  # text encoded at once
 KEYS_PER_PART = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,12 +97,12 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID
     with open(tokenizer, encoding="utf-8") as source:
         model = source.read()
     wide = max(Tokenizer.from_str(model).get_vocab_size(), end_id + 1) > 1 << 16
-    spark = docs.sparkSession
+    spark, version = docs.sparkSession, hashlib.sha256(model.encode()).hexdigest()
     shared = spark.sparkContext.broadcast(model)  # a vocabulary file of a few MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        encoder = Tokenizer.from_str(shared.value)
+        encoder, known = P.byte_level_encoder(Tokenizer.from_str(shared.value)), P.known_pieces(version)
         shard = TaskContext.get().partitionId()
         name = f"ids/{shard:06d}-{uuid.uuid4().hex}.bin"
         system, path = file_system(f"{folder}/{name}")
@@ -109,8 +110,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID
         offset, last, copies = 0, None, 0
         with system.open_output_stream(path) as out:
             for batch in W.slices(batches, limit=SLICE_BYTES):
-                ids, first = P.encode(batch["text"], lambda texts: [
-                    e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)], spaced=True)
+                ids, first = P.encode(batch["text"], encoder, spaced=True, known=known)
                 ids = np.insert(ids, first[1:], end_id)
                 out.write(ids.astype("<u4" if wide else "<u2").tobytes())
                 length, copy = np.diff(first) + 1, []

@@ -132,6 +132,12 @@ def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarra
     return out
 
 
+def keys_of(strings: pa.Array) -> np.ndarray:
+    """A key of each whole string."""
+    data, offsets = texts_of(strings)
+    return _keys(data, offsets[:-1], offsets[1:], _BYTE)
+
+
 def windows(key: np.ndarray, width: int) -> np.ndarray:
     """Keys of all runs of ``width`` successive keys (none when there are fewer)."""
     n = len(key) - width + 1
