@@ -39,6 +39,9 @@ class StudyConfig:
     unit_marker: str = "ml"
     # Confirmation tests on or after this date are censored; its year is the age reference year.
     cutoff: date = date(2024, 12, 31)
+    # HIV monitoring codes: CD4 count and HIV viral load.
+    cd4_code: int = 151
+    hiv_load_code: int = 157
     # genderid of men; any other non-NULL code is a woman.
     male_code: int = 4
     # Transmission route labels by transferid, then the labels for other codes and for NULL.

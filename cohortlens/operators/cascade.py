@@ -32,6 +32,12 @@ def suffix_clashing(left: DataFrame, right: DataFrame, key: str, suffixes=("_scr
     return left.withColumnsRenamed(lmap), right.withColumnsRenamed(rmap)
 
 
+def treatment_status() -> Column:
+    """Whether a registry course was completed in the early or the late programme."""
+    return label3((F.col("CompletedTreatmentLate") == COMPLETE) | (F.col("CompletedTreatmentEarly") == COMPLETE),
+                  COMPLETE, NOT_COMPLETE)
+
+
 def care_cascade_rows(screening: DataFrame, confirmation: DataFrame, registry: DataFrame,
                       cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Screening summary, its confirmation summary and every linked registry course, with statuses."""
@@ -45,8 +51,7 @@ def care_cascade_rows(screening: DataFrame, confirmation: DataFrame, registry: D
                                    | (F.col("EverViremic") == "Yes"), POSITIVE, NEGATIVE),
         "SRV_Final": label3((F.col("SVRCheckLate") == "SVR Achieved")
                             | (F.col("hcvbecomenegative_conf") == "BecameNeg"), SVR, NEGATIVE),
-        "HCVtrt_Final": label3((F.col("CompletedTreatmentLate") == COMPLETE)
-                               | (F.col("CompletedTreatmentEarly") == COMPLETE), COMPLETE, NOT_COMPLETE),
+        "HCVtrt_Final": treatment_status(),
         "HCVtrtStdateF": F.coalesce("TreatmentStartDateEarly", "TreatmentStartDateLate"),
         "HCVtrtEnddateF": end_date(rows),
     }).withColumn("HCVSVR12beanch", F.date_add("HCVtrtEnddateF", cfg.cure_wait_days))
@@ -75,13 +80,46 @@ def cured_cohort(cascade_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
                 "agegrl", "age", "REinftested", *extra))
 
 
+def cured_patients(screening: DataFrame, confirmation: DataFrame) -> DataFrame:
+    """One row per patient of :func:`cured_cohort`, with the columns that do not depend on the registry."""
+    cured = confirmation.where(F.col("SVR12") == CURED).select(
+        "id", "SVR12_date", F.col("maxlbdt").alias("maxlbdt_conf"), F.col("lsrslt").alias("lsrslt_conf"), "agegrl")
+    return cured.join(screening.select("id", F.col("gender").alias("sex"), F.col("rrt").alias("trrt")), "id")
+
+
+def course_counts(registry: DataFrame, *keep: str) -> DataFrame:
+    """Registry with one row per personal number and value of the columns ``keep``, and their number ``courses``.
+
+    Linked to patients, it stands for all courses wherever rows are only counted or summed: many
+    patients and many courses without a number then meet in a few rows, not in all pairs. The
+    other columns are NULL.
+    """
+    counted = registry.groupBy("PID", *keep).agg(F.count("*").alias("courses"))
+    return counted.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in registry.schema.fields
+                                 if f.name not in ("PID", *keep)])
+
+
+def weight() -> Column:
+    """Number of rows that a row linked to :func:`course_counts` stands for."""
+    return F.coalesce("courses", F.lit(1))
+
+
+def _course_order(end: Column, status: Column) -> Column:
+    """Earliest treatment end first, NULL last; ties prefer ``Complete``, then ``NotComplete``, then NULL."""
+    return F.struct(end.isNull(), end, F.when(status == COMPLETE, 0).when(status == NOT_COMPLETE, 1).otherwise(2))
+
+
+def first_courses(registry: DataFrame) -> DataFrame:
+    """The course of each personal number that :func:`one_row_per_patient` keeps."""
+    row = F.struct(_course_order(end_date(registry), treatment_status()).alias("k"), *[c for c in registry.columns if c != "PID"])
+    best = registry.groupBy("PID").agg(F.min(row).alias("b"))
+    return best.select("PID", *[F.col(f"b.{c}").alias(c) for c in registry.columns if c != "PID"])
+
+
 def one_row_per_patient(cohort: DataFrame) -> DataFrame:
     """Keep each patient's course with the earliest treatment end (NULL latest); ties prefer
     ``Complete``, then ``NotComplete``, then NULL."""
-    end = F.col("HCVtrtEnddateF")
-    rank = (F.when(F.col("HCVtrt_Final") == COMPLETE, 0).when(F.col("HCVtrt_Final") == NOT_COMPLETE, 1)
-            .otherwise(2))
-    key = F.struct(end.isNull(), end, rank)
+    key = _course_order(F.col("HCVtrtEnddateF"), F.col("HCVtrt_Final"))
     rest = [c for c in COHORT_COLUMNS if c != "id"]
     best = cohort.groupBy("id").agg(F.min(F.struct(key.alias("_k"), *rest)).alias("_b"))
     return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in rest])

@@ -20,15 +20,21 @@ from cohortlens.session import materialize
 INCIDENCE_COLUMNS = ("rows", "events", "person_years", "incidence_rate")
 
 
-def incidence_aggregates(event: Column, time: Column, per: int = 100) -> list[Column]:
+def incidence_aggregates(event: Column, time: Column, per: int = 100, weight: Column | None = None) -> list[Column]:
     """Rows, events, person-years (NULL skipped, 0 when none) and the rate per ``per`` person-years
-    (NULL when person-years are 0)."""
-    person_years = F.coalesce(F.sum(time.cast("decimal(30,6)")), F.lit(0)).cast("double")
-    events = F.count_if(event)
-    return [F.count(F.lit(1)).alias("rows"), events.alias("events"), person_years.alias("person_years"),
+    (NULL when person-years are 0). A row counts ``weight`` times."""
+    weight = F.lit(1) if weight is None else weight
+    years = time.cast("decimal(18,6)") * weight.cast("decimal(12,0)")
+    person_years = F.coalesce(F.sum(years), F.lit(0)).cast("double")
+    events = _total(F.when(event, weight))
+    return [_total(weight).alias("rows"), events.alias("events"), person_years.alias("person_years"),
             (F.try_divide(events, person_years) * per).alias("incidence_rate")]
 
 
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+
 def reinfection_event(cohort_event_col: str = "lsrslt_conf") -> Column:
     """A reinfection: the last confirmation test is positive."""
     return F.coalesce(F.col(cohort_event_col) == POSITIVE, F.lit(False))
@@ -36,10 +42,13 @@ def reinfection_event(cohort_event_col: str = "lsrslt_conf") -> Column:
 
 def incidence(cohort: DataFrame, by: list[str | Column] | None = None, where: Column | None = None,
               event: Column | None = None, time: str = "followup_time_years",
-              cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Events, person-years and rate per ``cfg.rate_per`` person-years, overall or per group."""
+              cfg: StudyConfig = DEFAULT, weight: Column | None = None) -> DataFrame:
+    """Events, person-years and rate per ``cfg.rate_per`` person-years, overall or per group.
+
+    A row counts ``weight`` times.
+    """
     df = cohort if where is None else cohort.where(where)
-    aggs = incidence_aggregates(reinfection_event() if event is None else event, F.col(time), cfg.rate_per)
+    aggs = incidence_aggregates(reinfection_event() if event is None else event, F.col(time), cfg.rate_per, weight)
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
@@ -99,9 +108,9 @@ def with_incidence(cohort: DataFrame, where: Column | None = None, cfg: StudyCon
 
 
 def incidence_by_stratum(cohort: DataFrame, stratifiers=("sex", "trrt", "agegrl"),
-                         cfg: StudyConfig = DEFAULT) -> DataFrame:
+                         cfg: StudyConfig = DEFAULT, weight: Column | None = None) -> DataFrame:
     """Incidence per value of each stratifier, in one aggregation over grouping sets."""
-    aggs = incidence_aggregates(reinfection_event(), F.col("followup_time_years"), cfg.rate_per)
+    aggs = incidence_aggregates(reinfection_event(), F.col("followup_time_years"), cfg.rate_per, weight)
     cols = list(stratifiers)
     grouped = cohort.groupingSets([[c] for c in cols], *cols).agg(*aggs, F.grouping_id().alias("_g"))
     n = len(cols)
@@ -116,8 +125,8 @@ def incidence_by_stratum(cohort: DataFrame, stratifiers=("sex", "trrt", "agegrl"
     return grouped.select(name.alias("stratifier"), value.alias("value"), *INCIDENCE_COLUMNS)
 
 
-def incidence_by_treatment_year(cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return incidence(cohort, by=[F.year("HCVtrtEnddateF").alias("ty")], cfg=cfg)
+def incidence_by_treatment_year(cohort: DataFrame, cfg: StudyConfig = DEFAULT, weight: Column | None = None) -> DataFrame:
+    return incidence(cohort, by=[F.year("HCVtrtEnddateF").alias("ty")], cfg=cfg, weight=weight)
 
 
 def quartiles(col: str) -> Column:
@@ -150,10 +159,26 @@ def approx_quantiles(df: DataFrame, col: str, probs: tuple[float, ...], names: t
     return out.select(*(by or []), "n", *[F.get("_q", i).alias(n) for i, n in enumerate(names)])
 
 
-def frequencies(df: DataFrame, col: str | list[str], ordered: bool = False) -> DataFrame:
-    """Row count per value (NULL a value of its own); sorted ascending with NULL last when ``ordered``."""
+def ranked_quantiles(df: DataFrame, col: str, probs: tuple[float, ...], names: tuple[str, ...], weight: Column) -> DataFrame:
+    """Values at the given shares of the ascending order, where a row counts ``weight`` times, and the count ``n``.
+
+    Rows are counted by value first, so this suits columns of few distinct values, such as
+    follow-up in tenths of a year.
+    """
+    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.sum(weight).alias("w"))
+    upto = values.withColumns({"upto": F.sum("w").over(Window.orderBy("v")), "n": F.sum("w").over(Window.partitionBy())})
+    return upto.agg(_total(F.col("w")).alias("n"), *[
+        F.min(F.when(F.col("upto") >= F.ceil(F.lit(p) * F.col("n")), F.col("v"))).alias(name)
+        for p, name in zip(probs, names, strict=True)])
+
+
+def frequencies(df: DataFrame, col: str | list[str], ordered: bool = False, weight: Column | None = None) -> DataFrame:
+    """Row count per value (NULL a value of its own); sorted ascending with NULL last when ``ordered``.
+
+    A row counts ``weight`` times.
+    """
     cols = [col] if isinstance(col, str) else list(col)
-    out = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    out = df.groupBy(*cols).agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"))
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in cols]) if ordered else out
 
 

@@ -278,14 +278,25 @@ FOLLOWUP_MEDIAN_IQR_REINFECTED = STUDY.rstrip() + median_iqr_select(
 UNCONFIRMED_SCREEN_POSITIVES = STUDY + (
     f"SELECT id, pinf, gender, rrt, mlbdt, maxlbdt FROM screening WHERE ever_positive = 'Pozitive' "
     f"AND id NOT IN (SELECT id FROM labs WHERE vid IN ({CONFIRMATION}) AND id IS NOT NULL)")
-FIRST_DETECTION_AFTER_CURE = STUDY.rstrip() + f""",
+_DETECTIONS = STUDY.rstrip() + """,
 cured AS (SELECT id, SVR12_date FROM confirmation WHERE SVR12_date IS NOT NULL),
 later AS (SELECT r.*, c.SVR12_date AS cure FROM resp r JOIN cured c ON r.id = c.id
-          WHERE r.labdate > c.SVR12_date AND r.class = 'Pozitive')
-SELECT id, min(cure) AS SVR12_date, first(labdate ORDER BY {_CONF_ORDER}) AS detect_date,
+          WHERE r.labdate > c.SVR12_date AND r.class = 'Pozitive')"""
+_DETECTION = f"""SELECT id, min(cure) AS SVR12_date, first(labdate ORDER BY {_CONF_ORDER}) AS detect_date,
   CAST(date_diff('day', min(cure), first(labdate ORDER BY {_CONF_ORDER})) AS INTEGER) AS days_to_detect,
   first(token ORDER BY {_CONF_ORDER}) AS token
 FROM later GROUP BY id"""
+FIRST_DETECTION_AFTER_CURE = f"{_DETECTIONS} {_DETECTION}"
+REINFECTION_FREE_SURVIVAL = f"""{_DETECTIONS}, detections AS ({_DETECTION}),
+times AS (
+  SELECT DISTINCT c.id, date_diff('day', f.SVR12_date, coalesce(d.detect_date, c.maxlbdt_conf)) AS days,
+    d.id IS NOT NULL AS event
+  FROM cohort c JOIN confirmation f ON f.id = c.id LEFT JOIN detections d ON d.id = c.id),
+by_day AS (SELECT days, count(*) AS leaving, count_if(event) AS events FROM times GROUP BY days),
+steps AS (SELECT *, sum(leaving) OVER (ORDER BY days DESC) AS at_risk FROM by_day)
+SELECT CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, CAST(events AS BIGINT) AS events,
+  CAST(leaving - events AS BIGINT) AS censored, product(1 - events / at_risk) OVER (ORDER BY days) AS survival
+FROM steps"""
 
 VISIT_HISTORY = """SELECT DISTINCT p.regnum AS id, CAST(v.visitdate AS DATE) AS vdate, v.patstatustid AS vstatus,
   v.visitcenterid AS vcntr, v.tocenterid AS tocntr, v.patient_weight AS pweight, v.patient_heigth AS pheight,
@@ -373,3 +384,54 @@ LAB_RESULT_COMPLETENESS = f"""SELECT c.*, i.name, round(missing_text / rows, 6)
 INCIDENCE_BY_CENTRE = (STUDY.rstrip() + ", bc AS (SELECT cohort.*, confirmation.lbcntr AS centre FROM cohort "
                        "LEFT JOIN confirmation USING (id)) " + incidence_select("bc", group="centre"))
 INCIDENCE_BY_GENOTYPE = STUDY + incidence_select("cohort", group="Genotype")
+
+_BASELINE = f""", dispensings AS ({DISPENSING_HISTORY}),
+cure AS (SELECT DISTINCT c.id, f.SVR12_date FROM cohort c JOIN confirmation f ON f.id = c.id),
+cd4s AS (SELECT c.id, last(rslt ORDER BY labdate, rslt) AS cd4, max(labdate) AS cd4_date
+  FROM cure c JOIN labs l ON l.id = c.id WHERE vid = 151 AND rslt IS NOT NULL AND labdate <= SVR12_date GROUP BY c.id),
+loads AS (SELECT c.id, last({{'v': rslt, 't': rslttxt}} ORDER BY labdate, rslt NULLS FIRST, rslttxt NULLS FIRST) AS r, max(labdate) AS d
+  FROM cure c JOIN labs l ON l.id = c.id WHERE vid = 157 AND labdate <= SVR12_date GROUP BY c.id),
+regimens AS (SELECT c.id, last(comb ORDER BY arvgdate, arvcrdate NULLS FIRST, comb NULLS FIRST) AS regimen, max(arvgdate) AS d
+  FROM cure c JOIN dispensings a ON a.id = c.id WHERE arvgdate <= SVR12_date GROUP BY c.id),
+baseline AS (SELECT cure.*, cd4, cd4_date, r.v AS hiv_vl, r.t AS hiv_vl_text, loads.d AS hiv_vl_date, regimen,
+    regimens.d AS regimen_date
+  FROM cure LEFT JOIN cd4s USING (id) LEFT JOIN loads USING (id) LEFT JOIN regimens USING (id)) """
+CURED_PATIENT_BASELINE = STUDY.rstrip() + _BASELINE + "SELECT * FROM baseline"
+
+
+def category_select(name: str) -> str:
+    return (f"SELECT population, '{name}' AS characteristic, {name} AS level, count(*) AS n, count(*) / any_value(size) * 100 AS percent, "
+            f"NULL AS p25, NULL AS p50, NULL AS p75 FROM sized GROUP BY population, {name}")
+
+
+def measure_select(name: str) -> str:
+    return (f"SELECT population, '{name}' AS characteristic, NULL AS level, count({name}) AS n, count({name}) / any_value(size) * 100 AS percent, "
+            + ", ".join(f"quantile_cont(CAST({name} AS DOUBLE), 0.{q}) AS p{q}" for q in (25, 50, 75)) + " FROM sized GROUP BY population")
+
+
+COHORT_CHARACTERISTICS = STUDY.rstrip() + per_patient_ctes() + _BASELINE + """,
+people AS (SELECT * FROM per_patient JOIN baseline USING (id)),
+grouped AS (SELECT 'all' AS population, * FROM people UNION ALL
+  SELECT CASE WHEN lsrslt_conf = 'Pozitive' THEN 'reinfected' ELSE 'not reinfected' END, * FROM people),
+sized AS (SELECT *, count(*) OVER (PARTITION BY population) AS size FROM grouped) """ + " UNION ALL ".join(
+    [category_select(c) for c in ("sex", "trrt", "agegrl", "HCVtrt_Final", "regimen")]
+    + [measure_select(c) for c in ("age", "followup_time_years", "cd4")])
+
+
+def repaired_number(x: str) -> str:
+    bare = f"regexp_replace({x}, {_WS}, '', 'g')"
+    return (f"(CASE WHEN regexp_full_match({bare}, '[0-9]{{1,10}}') THEN lpad({bare}, 11, '0') "
+            f"ELSE nullif({bare}, '') END)")
+
+
+REGISTRY_RECONCILIATION = STUDY.rstrip() + f""",
+clinic AS (SELECT patientid, pin, {repaired_number('pin')} AS number,
+  coalesce(regnum IN (SELECT id FROM resp WHERE class = 'Pozitive' AND id IS NOT NULL), false) AS positive FROM patient),
+courses AS (SELECT PID, {repaired_number('PID')} AS number FROM registry),
+numbers AS (SELECT number FROM courses UNION SELECT number FROM clinic WHERE positive)
+SELECT number, (SELECT count(*) FROM courses c WHERE c.number = n.number) AS courses,
+  (SELECT count(*) FROM clinic p WHERE p.number = n.number) AS patients,
+  CASE WHEN number NOT IN (SELECT number FROM clinic WHERE number IS NOT NULL) THEN 'registry_only'
+       WHEN number NOT IN (SELECT number FROM courses WHERE number IS NOT NULL) THEN 'clinic_only'
+       WHEN number IN (SELECT c.number FROM courses c JOIN clinic p ON c.PID = p.pin) THEN 'linked' ELSE 'repaired' END AS status
+FROM numbers n WHERE number IS NOT NULL"""

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, POSITIVE, StudyConfig
+from cohortlens.operators import baseline as B
 from cohortlens.operators import cascade as C
 from cohortlens.operators import extracts as X
 from cohortlens.operators import linkage as L
 from cohortlens.operators import patients as P
+from cohortlens.operators import reconciliation as RC
 from cohortlens.operators import results as RS
 from cohortlens.operators import statistics as ST
 from cohortlens.operators import summaries as S
+from cohortlens.operators import survival as V
 from cohortlens.plans import exports as E
 from cohortlens.plans.study import Study, study
-from cohortlens.session import run_dir
+from cohortlens.session import materialize, run_dir
 from cohortlens.sources.tables import ClinicTables
 from cohortlens.sources.workbooks import read_registry_workbooks
 
@@ -116,6 +119,21 @@ def unlinked_registry_rows(spark: SparkSession, folder: str) -> DataFrame:
     return L.unlinked_registry_rows(t.registry, t.patient)
 
 
+def registry_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Match clinic and registry by repaired personal numbers.
+
+    Writes two tables under ``out``: ``worklist``, the positive patients' numbers that the registry
+    lacks, and ``without_number``, the registry rows and positive patients that cannot be matched.
+    """
+    st, base = study(spark, folder), out or run_dir(spark, "reconciliation")
+    positive = st.confirmation_days.where("positive is not null")
+    patients = materialize(RC.positive_patients(st.tables.patient.select("patientid", "regnum", "pin"), positive))
+    numbers = E.write_table(RC.reconcile(patients, st.tables.registry), f"{base}/numbers")
+    E.write_table(numbers.where("status = 'clinic_only'").select("number", "patients"), f"{base}/worklist")
+    E.write_table(RC.without_number(patients, st.tables.registry), f"{base}/without_number")
+    return numbers
+
+
 # --- result texts -----------------------------------------------------------------------------
 
 def normalize_result_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,8 +228,9 @@ def care_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def care_cascade_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.frequencies(study(spark, folder).cascade,
-                          ["ever_positive_all", "ever_viremic_all", "SRV_Final", "HCVtrt_Final"])
+    rows = study(spark, folder).counted_cascade("EverPos", "EverViremic", "SVRCheckLate", "CompletedTreatmentLate",
+                                                "CompletedTreatmentEarly")
+    return ST.frequencies(rows, ["ever_positive_all", "ever_viremic_all", "SRV_Final", "HCVtrt_Final"], weight=C.weight())
 
 
 def registry_only_positives(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +248,7 @@ def cured_cohort_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cured_cohort_per_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return C.one_row_per_patient(study(spark, folder).cohort)
+    return study(spark, folder).cohort_per_patient
 
 
 def cohort_without_emigrants(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,25 +257,25 @@ def cohort_without_emigrants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retested_by_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.frequencies(study(spark, folder).cohort.where(ST.retested()), "sex", ordered=True)
+    return ST.frequencies(study(spark, folder).counted_cohort().where(ST.retested()), "sex", ordered=True, weight=C.weight())
 
 
 # --- incidence and statistics ------------------------------------------------------------------
 
 def reinfection_incidence(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.incidence(study(spark, folder).cohort)
+    return ST.incidence(study(spark, folder).counted_cohort(), weight=C.weight())
 
 
 def reinfection_incidence_retested(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.incidence(study(spark, folder).cohort, where=ST.retested())
+    return ST.incidence(study(spark, folder).counted_cohort(), where=ST.retested(), weight=C.weight())
 
 
 def reinfection_incidence_per_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.incidence(C.one_row_per_patient(study(spark, folder).cohort))
+    return ST.incidence(study(spark, folder).cohort_per_patient)
 
 
 def incidence_by_stratum(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.incidence_by_stratum(study(spark, folder).cohort)
+    return ST.incidence_by_stratum(study(spark, folder).counted_cohort(), weight=C.weight())
 
 
 def incidence_by_centre(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,32 +283,62 @@ def incidence_by_centre(spark: SparkSession, folder: str) -> DataFrame:
 
     A NULL centre is a group of its own.
     """
-    cohort = C.cured_cohort(study(spark, folder).cascade_rows, extra=("lbcntr_conf",))
-    return ST.incidence(cohort.withColumnRenamed("lbcntr_conf", "centre"), by=["centre"])
+    cohort = study(spark, folder).counted_cohort(extra=("lbcntr_conf",))
+    return ST.incidence(cohort.withColumnRenamed("lbcntr_conf", "centre"), by=["centre"], weight=C.weight())
 
 
 def reinfection_incidence_first_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Reinfection rate where the event is the first detectable result after cure and time ends there."""
     st = study(spark, folder)
-    cohort = C.cured_cohort(st.cascade_rows, extra=("SVR12_date",))
-    return ST.incidence_to_first_detection(cohort, S.first_detection_after_cure(st.confirmation_days))
+    return ST.incidence_to_first_detection(st.cured_patients, S.first_detection_after_cure(st.confirmation_days))
 
 
 def retest_interval_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of days between confirmation tests after cure, by sex, route and age band."""
     st = study(spark, folder)
-    return ST.retest_intervals(st.cohort, S.days_after_cure(st.confirmation_days))
+    return ST.retest_intervals(st.cured_patients, S.days_after_cure(st.confirmation_days))
+
+
+def reinfection_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier curve of the days from cure to the first detectable result."""
+    return V.survival_curve(study(spark, folder).times_to_detection)
+
+
+def reinfection_rate_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Reinfection rate by sex, route and age band, each adjusted for the others."""
+    return V.rate_ratios(study(spark, folder).times_to_detection)
+
+
+def cured_patient_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """CD4 count, HIV viral load and antiretroviral regimen known at each patient's cure."""
+    return _baseline(study(spark, folder))
+
+
+def _baseline(st: Study) -> DataFrame:
+    t = st.tables
+    return B.baseline_at_cure(materialize(st.cured_patients), t.patient, t.visit, t.visitstandard, t.investigation, t.arvpatient,
+                              t.code, st.cfg)
+
+
+def cohort_characteristics(spark: SparkSession, folder: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+    """The study's table of characteristics by reinfection status, also written as a dated CSV folder."""
+    st = study(spark, folder)
+    patients = materialize(st.cohort_per_patient.join(_baseline(st), "id"))
+    table = materialize(B.characteristics(patients))
+    E.write_dated_csv(table, out or run_dir(spark, "exports"), "cohort_characteristics", run_date or today())
+    return table
 
 
 def incidence_by_genotype(spark: SparkSession, folder: str) -> DataFrame:
     """Reinfection incidence by the HCV genotype recorded with each treatment course
     (NULL a group of its own)."""
-    cohort = C.cured_cohort(study(spark, folder).cascade_rows, extra=("Genotype",))
-    return ST.incidence(cohort, by=["Genotype"])
+    cohort = study(spark, folder).counted_cohort("Genotype", extra=("Genotype",))
+    return ST.incidence(cohort, by=["Genotype"], weight=C.weight())
 
 
 def incidence_by_treatment_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.incidence_by_treatment_year(study(spark, folder).cohort)
+    cohort = study(spark, folder).counted_cohort("EndDateEarly", "EndDateLate", "End_Date")
+    return ST.incidence_by_treatment_year(cohort, weight=C.weight())
 
 
 def age_median_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +356,8 @@ def followup_median_iqr_reinfected(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_followup_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.approx_quantiles(study(spark, folder).cohort, "followup_time_years", (0.25, 0.5, 0.75),
-                               ("p25", "p50", "p75"))
+    return ST.ranked_quantiles(study(spark, folder).counted_cohort(), "followup_time_years", (0.25, 0.5, 0.75),
+                               ("p25", "p50", "p75"), C.weight())
 
 
 # --- exports -----------------------------------------------------------------------------------

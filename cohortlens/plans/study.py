@@ -16,6 +16,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators import cascade as C
 from cohortlens.operators import extracts as X
 from cohortlens.operators import summaries as S
+from cohortlens.operators import survival as V
 from cohortlens.sources.tables import ClinicTables
 
 
@@ -60,14 +61,36 @@ class Study:
     def cascade_rows(self) -> DataFrame:
         return C.care_cascade_rows(self.screening, self.confirmation, self.tables.registry, self.cfg)
 
+    @cached_property
+    def cured_patients(self) -> DataFrame:
+        return C.cured_patients(self.screening, self.confirmation)
+
+    @cached_property
+    def times_to_detection(self) -> DataFrame:
+        return V.time_to_detection(self.cured_patients, S.first_detection_after_cure(self.confirmation_days))
+
+    def counted_cascade(self, *registry_columns: str) -> DataFrame:
+        """Cascade rows for counts and sums by ``registry_columns``; each stands for ``C.weight()`` rows."""
+        courses = C.course_counts(self.tables.registry, *registry_columns)
+        return C.care_cascade_rows(self.screening, self.confirmation, courses, self.cfg)
+
+    def counted_cohort(self, *registry_columns: str, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Cured cohort for counts and sums, like :meth:`counted_cascade`."""
+        return C.cured_cohort(self.counted_cascade(*registry_columns), extra=("courses", *extra))
+
+    @cached_property
+    def cohort_per_patient(self) -> DataFrame:
+        """The cured cohort with each patient's earliest course only, chosen before patients are linked."""
+        first = C.first_courses(self.tables.registry)
+        return C.cured_cohort(C.care_cascade_rows(self.screening, self.confirmation, first, self.cfg))
+
     @cached_property
     def cascade(self) -> DataFrame:
         return self.cascade_rows.select(*C.CASCADE_COLUMNS)
 
     @cached_property
     def cohort(self) -> DataFrame:
-        cohort = C.cured_cohort(self.cascade_rows)
-        return C.one_row_per_patient(cohort) if self.cfg.one_row_per_subject else cohort
+        return self.cohort_per_patient if self.cfg.one_row_per_subject else C.cured_cohort(self.cascade_rows)
 
 
 def study(spark, folder: str, cfg: StudyConfig = DEFAULT, **tables: DataFrame) -> Study:

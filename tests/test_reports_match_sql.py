@@ -62,6 +62,10 @@ CASES = {
     "pad_registration_numbers": (R.pad_registration_numbers, SQL.PAD_REGISTRATION_NUMBERS),
     "lab_result_completeness": (R.lab_result_completeness, SQL.LAB_RESULT_COMPLETENESS),
     "incidence_by_centre": (R.incidence_by_centre, SQL.INCIDENCE_BY_CENTRE),
+    "reinfection_free_survival": (R.reinfection_free_survival, SQL.REINFECTION_FREE_SURVIVAL),
+    "cured_patient_baseline": (R.cured_patient_baseline, SQL.CURED_PATIENT_BASELINE),
+    "cohort_characteristics": (R.cohort_characteristics, SQL.COHORT_CHARACTERISTICS),
+    "registry_reconciliation": (R.registry_reconciliation, SQL.REGISTRY_RECONCILIATION),
     "incidence_by_genotype": (R.incidence_by_genotype, SQL.INCIDENCE_BY_GENOTYPE),
 }
 
