@@ -27,11 +27,12 @@ from pyspark.sql import types as T
 
 from cohortlens.llm import words as W
 from cohortlens.llm.bits import Bits
+from cohortlens.session import materialize
 
 WIDTH = 10
 SHARD_BITS = 21  # a shard has fewer than 2**SHARD_BITS words and document ends
 SAMPLE = 8  # every so many words, a suffix's position is stored
-BLOCK_BYTES = 32 << 20  # benchmark text searched at once
+BLOCK_BYTES = 4 << 20  # benchmark text searched at once; its windows take about 20 times as much
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
@@ -141,27 +142,27 @@ class Phrases(NamedTuple):
 def phrases_of(items: pa.Table, width: int = WIDTH) -> Phrases:
     """The distinct windows of benchmark items (columns ``item_id`` and ``text``)."""
     words = W.spans(W.texts_of(items["text"]), W.NOT_ALPHANUMERIC, lower=True)
-    found: dict[bytes, set[int]] = {}
-    for i in range(items.num_rows):
-        key = words.key[words.first[i]:words.first[i + 1]]
-        for at in range(max(len(key) - width, 0) + 1 if len(key) else 0):
-            found.setdefault(key[at:at + width].tobytes(), set()).add(i)
-    keys, lengths = np.zeros((len(found), width), np.uint64), np.zeros(len(found), np.int64)
-    for row, phrase in enumerate(found):
-        lengths[row] = len(phrase) // 8
-        keys[row, :lengths[row]] = np.frombuffer(phrase, np.uint64)
-    return Phrases(keys, lengths, np.concatenate([[0], np.cumsum([len(x) for x in found.values()])]).astype(np.int64),
-                   np.array([i for own in found.values() for i in sorted(own)], np.int64),
+    size = np.diff(words.first)
+    count = np.where(size > 0, np.maximum(size - width, 0) + 1, 0)
+    item = np.repeat(np.arange(len(size)), count)
+    start = words.first[item] + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    length = np.minimum(size, width)[item]
+    keys, name = np.zeros((len(item), width), np.uint64), length.astype(np.uint64)
+    for i in range(width):
+        own = length > i
+        keys[own, i] = words.key[start[own] + i]
+        name = W.mix(name + keys[:, i])
+    _, at, number = np.unique(name, return_index=True, return_inverse=True)
+    held = np.unique(np.column_stack([number, item]), axis=0)  # each item once for each of its windows
+    return Phrases(keys[at], length[at], np.searchsorted(held[:, 0], np.arange(len(at) + 1)), held[:, 1],
                    items["item_id"].cast(pa.string()).to_pylist())
 
 
-def _blocks(benchmark: DataFrame, width: int) -> Iterator[Phrases]:
-    """The benchmark's windows in blocks of about :data:`BLOCK_BYTES` of text."""
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's items in blocks of about :data:`BLOCK_BYTES` of text, one at least."""
     items = benchmark.select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-total // BLOCK_BYTES)
-    for block in range(n):
-        yield phrases_of(items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).toArrow(), width)
+    n = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES))
+    return [items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block) for block in range(n)]
 
 
 class _Hits(NamedTuple):
@@ -196,6 +197,13 @@ def merged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.column_stack([start[new], end[np.concatenate([new[1:] - 1, [len(start) - 1]])]])
 
 
+def _union(spans: list[np.ndarray]) -> np.ndarray:
+    """Union of several lists of (start, end) rows."""
+    both = np.concatenate(spans)
+    both = both[np.argsort(both[:, 0], kind="stable")]
+    return merged(both[:, 0], both[:, 1] - both[:, 0])
+
+
 def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases
               ) -> Iterator[tuple[pa.RecordBatch, W.Spans, _Hits]]:
     """Batches with their words and hits, indexed shard by shard."""
@@ -218,8 +226,7 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases
                 piece = key[start:start + most - 1]
                 own = _search(piece, np.array([0, len(piece)]), phrases)
                 pieces.append((own.spans[0] + start, own.items[0]))
-            both = np.concatenate([x for x, _ in pieces])
-            hits.spans.append(merged(both[:, 0], both[:, 1] - both[:, 0]))
+            hits.spans.append(_union([x for x, _ in pieces]))
             hits.items.append(np.unique(np.concatenate([x for _, x in pieces])))
             at += 1
         yield batch, words, hits
@@ -228,7 +235,10 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document: ``n_words``, ``spans`` of hit words and ``items`` found, over all blocks."""
     schema = ("at long, doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+    blocks = _blocks(benchmark)
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("at"))
+    if len(blocks) > 1:  # every search must see the same numbers
+        numbered = materialize(numbered)
 
     def search(phrases: Phrases) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
@@ -245,12 +255,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Dat
 
         return numbered.mapInArrow(run, schema)
 
-    nothing = Phrases(np.zeros((0, width), np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64),
-                      np.zeros(0, np.int64), [])
-    found = None
-    for phrases in _blocks(benchmark, width):
-        found = search(phrases) if found is None else found.unionByName(search(phrases))
-    found = search(nothing) if found is None else found
+    found = search(phrases_of(blocks[0].toArrow(), width))
+    for block in blocks[1:]:
+        found = materialize(found.unionByName(search(phrases_of(block.toArrow(), width))))
     return found.groupBy("at").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
@@ -283,28 +290,29 @@ def _cut(batch: pa.RecordBatch, words: W.Spans, spans: list[np.ndarray]) -> pa.R
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; other rows stay as they are.
 
-    All blocks of the benchmark are searched in the whole text, which is cut once after the last.
+    All blocks of the benchmark are searched in the whole text, one after another, and it is cut
+    once after the last.
     Each cut leaves a line break, so that the words around it are not read as one passage. A
     column ``n_chars`` follows the text. A document of nothing else drops out.
     """
     schema, marks = docs.schema, "spans of earlier blocks"
-    blocks = [docs.sparkSession.sparkContext.broadcast(phrases) for phrases in _blocks(benchmark, width)]
-    for number, shared in enumerate(blocks, start=1):
+    blocks = _blocks(benchmark)
+    for number, block in enumerate(blocks, start=1):
+        shared = docs.sparkSession.sparkContext.broadcast(phrases_of(block.toArrow(), width))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, last=number == len(blocks)) -> Iterator[pa.RecordBatch]:
             for batch, words, hits in _searched(batches, shared.value):
                 spans = hits.spans
                 if marks in batch.schema.names:
-                    both = [np.concatenate([np.array(old, np.int64).reshape(-1, 2), new])
-                            for old, new in zip(batch[marks].to_pylist(), spans, strict=True)]
-                    both = [x[np.argsort(x[:, 0], kind="stable")] for x in both]
-                    spans = [merged(x[:, 0], x[:, 1] - x[:, 0]) for x in both]
+                    spans = [_union([np.array(old, np.int64).reshape(-1, 2), new])
+                             for old, new in zip(batch[marks].to_pylist(), spans, strict=True)]
                     batch = batch.drop_columns([marks])
                 yield _cut(batch, words, spans) if last else batch.append_column(
                     marks, pa.array([x.ravel().tolist() for x in spans], pa.list_(pa.int64())))
 
-        docs = docs.mapInArrow(run, schema if number == len(blocks) else T.StructType([*schema, T.StructField(marks, T.ArrayType(T.LongType()))]))
-    return docs
+        if number == len(blocks):
+            return docs.mapInArrow(run, schema)
+        docs = materialize(docs.mapInArrow(run, T.StructType([*schema, T.StructField(marks, T.ArrayType(T.LongType()))])))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Every document draws an exponential key, divided by its quality weight (the method of
 Efraimidis and Spirakis): in ascending order of the keys, good documents tend to come first.
 A source whose target exceeds its size is taken whole as often as it fits. The remainder is
-the run of lowest keys whose sizes add up to it. Only one row per source decides this, so
-texts are not shuffled.
+the run of lowest keys whose sizes add up to it. One row per source decides this and is sent
+to all tasks, so texts are not shuffled; only above :data:`SENT_SOURCES` sources are they.
 
 Defined results for odd rows: a NULL text has size 0. Documents without a source form one
 more source, the last. Repeated rows share their key, so they are taken together. A source
@@ -20,6 +20,7 @@ from cohortlens.session import materialize
 
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 MOST_EPOCHS = 3
+SENT_SOURCES = 100_000  # rows of the plan sent to every task
 BUCKETS = 1 << 16  # ranges of keys summed before they are ordered
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>!"
@@ -93,7 +94,9 @@ def mixing_plan(keyed: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 def with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """``keyed`` with its source's figures and ``copies``, how often the mix takes the document."""
     again = F.coalesce((F.col("draw") <= F.col("last")).cast("int"), F.lit(0))
-    plan = plan.withColumnRenamed("source", "of_source")
+    plan = materialize(plan.withColumnRenamed("source", "of_source"))
+    if plan.count() <= SENT_SOURCES:
+        plan = F.broadcast(plan)
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", (F.col("epochs") + again).cast("int")).drop("of_source", "epochs", "last"))
 
