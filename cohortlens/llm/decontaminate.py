@@ -253,7 +253,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Dat
                     pa.array([[n for n in names[x] if n is not None] for x in hits.items], pa.list_(pa.string()))],
                     names=["at", "doc_id", "n_words", "spans", "items"])
 
-        return numbered.mapInArrow(run, schema)
+        return numbered.mapInArrow(W.releasing(run), schema)
 
     found = search(phrases_of(blocks[0].toArrow(), width))
     for block in blocks[1:]:
@@ -311,8 +311,8 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> D
                     marks, pa.array([x.ravel().tolist() for x in spans], pa.list_(pa.int64())))
 
         if number == len(blocks):
-            return docs.mapInArrow(run, schema)
-        docs = materialize(docs.mapInArrow(run, T.StructType([*schema, T.StructField(marks, T.ArrayType(T.LongType()))])))
+            return docs.mapInArrow(W.releasing(run), schema)
+        docs = materialize(docs.mapInArrow(W.releasing(run), T.StructType([*schema, T.StructField(marks, T.ArrayType(T.LongType()))])))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,14 +213,14 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _send_shingles(parts), "part int, sets binary, tokens binary, members binary")
+        W.releasing(_send_shingles(parts)), "part int, sets binary, tokens binary, members binary")
     counted = materialize(sent.repartitionById(parts, "part").mapInArrow(
-        _count_holders(parts), "part int, range int, sets binary, shared binary, members binary"))
+        W.releasing(_count_holders(parts)), "part int, range int, sets binary, shared binary, members binary"))
     prefixes = ", ".join(f"prefix{k} array<bigint>" for k in range(orders))
     sets = materialize(counted.where("length(shared) > 0").select("part", "range", "sets", "shared").repartitionById(parts, "part")
-                       .mapInArrow(_prefixes(percent, orders), f"key long, size int, tokens array<bigint>, parity array<bigint>, {prefixes}"))
+                       .mapInArrow(W.releasing(_prefixes(percent, orders)), f"key long, size int, tokens array<bigint>, parity array<bigint>, {prefixes}"))
     members = counted.where("length(members) > 0").select("members").mapInArrow(
-        _members, "doc_id long, key long, n_shingles long")
+        W.releasing(_members), "doc_id long, key long, n_shingles long")
 
     # Tokens of one passage are in the same sets; one block stands for all with equal members.
     # A set's place in it is that of its first such token in the whole order.

@@ -186,7 +186,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"].cast(pa.int64()), *[pa.array(stats[n]) for n in schema.names[1:]]], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, ", ".join(["doc_id bigint", *[f"{c} bigint" for c in COUNTS], *[f"{c} double" for c in SHARES]]))
+        W.releasing(run), ", ".join(["doc_id bigint", *[f"{c} bigint" for c in COUNTS], *[f"{c} double" for c in SHARES]]))
 
 
 def fit(stats: DataFrame, labels: DataFrame, sample: int = 20_000, good_weight: float = 5.0,
@@ -242,7 +242,7 @@ def with_verdict(stats: DataFrame, model: QualityModel, extra: tuple[str, ...] =
                 names=[*names, "base_failed", "kept", "anomaly"])
 
     kinds = dict(stats.dtypes)
-    return stats.mapInArrow(run, ", ".join(
+    return stats.mapInArrow(W.releasing(run), ", ".join(
         [f"{c} {kinds[c]}" for c in names] + ["base_failed boolean", "kept boolean", "anomaly double"]))
 
 
@@ -255,7 +255,7 @@ def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
             stats = statistics(W.texts_of(batch["text"]))
             yield batch.filter(pa.array(~base_failed(stats) & ~shared.value.rejects(stats)[0]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(W.releasing(run), docs.schema)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,13 +125,13 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID
 
     ordered = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(encode, "doc_id long, copy int, shard int, file string, offset long, length long"
+    ordered.mapInArrow(W.releasing(encode), "doc_id long, copy int, shard int, file string, offset long, length long"
                        ).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
     parts = max(1, -(-places.count() // KEYS_PER_PART))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
     (places.select(part.alias("part"), "doc_id", "copy", "shard", "offset", "length").repartitionById(parts, "part")
-     .mapInArrow(_index, "part int, sizes array<long>, bits binary, fingerprints binary, places binary")
+     .mapInArrow(W.releasing(_index), "part int, sizes array<long>, bits binary, fingerprints binary, places binary")
      .withColumn("parts", F.lit(parts)).write.parquet(f"{folder}/index"))
 
 
@@ -182,7 +182,7 @@ def find_places(keys: DataFrame, folder: str) -> DataFrame:
                     [pa.array(doc_id[known]), pa.array(copy[known]), *[pa.array(place[n].copy()) for n in _PLACE.names]],
                     names=["doc_id", "copy", *_PLACE.names])
 
-    return asked.join(index.drop("parts"), "part").mapInArrow(run, "doc_id long, copy int, shard int, offset long, length long")
+    return asked.join(index.drop("parts"), "part").mapInArrow(W.releasing(run), "doc_id long, copy int, shard int, offset long, length long")
 
 
 def read_ids(places: DataFrame, folder: str) -> DataFrame:
@@ -213,7 +213,7 @@ def read_ids(places: DataFrame, folder: str) -> DataFrame:
             source.close()
 
     return (places.join(files, "shard").repartitionByRange("shard", "offset").sortWithinPartitions("shard", "offset")
-            .mapInArrow(run, "doc_id long, copy int, start long, length long, ids binary"))
+            .mapInArrow(W.releasing(run), "doc_id long, copy int, start long, length long, ids binary"))
 
 
 def token_ids(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:

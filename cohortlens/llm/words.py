@@ -8,8 +8,9 @@ every run, and different words share one with a chance of about 2**-60.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -92,6 +93,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = to
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+              ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, giving freed memory back to the system after each partition.
+
+    Python workers outlive their tasks, and several wait on each executor. What one of them
+    keeps for its next task is missing to the others.
+    """
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # in the GNU C library
+            trim(0)
+
+    return released
+
+
 def spans(texts: Texts, separators: bytes = WHITE_SPACE, lower: bool = False) -> Spans:
     """Maximal runs of bytes other than ``separators``; ``lower`` folds A-Z in their keys."""
     data, offsets = texts
