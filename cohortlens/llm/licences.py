@@ -5,7 +5,8 @@ paragraph (line). It is trained here, on notices made from the templates below a
 sample of ordinary paragraphs. One part of the examples is held out to calibrate its
 probabilities. A paragraph that looks like a licence but fits no family with enough certainty is
 reported as unknown. A named family is confirmed when the paragraph holds most of the word pairs
-of one of its templates. Notices may be wrapped: a line that looks like a licence but is not
+of one of its templates, those that no other family has among them, and no word that turns the
+licence into another one, such as "Affero" or "ShareAlike". Notices may be wrapped: a line that looks like a licence but is not
 confirmed by itself is also judged together with the lines around it, up to the next blank line.
 
 Defined results for odd rows: NULL and empty texts have no paragraphs; lines without a word
@@ -15,6 +16,7 @@ are not counted. Repeated rows are scanned one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
+from cohortlens.llm.sampling import lowest_by_hash
 
 # Wording of common licence notices, by family. {v} stands for a version.
 TEMPLATES = {
@@ -46,6 +49,11 @@ TEMPLATES = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License",
     ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version {v}.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License",
+    ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version {v}.",
         "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License",
@@ -62,7 +70,23 @@ TEMPLATES = {
         "Licensed under CC BY-NC {v}.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial {v} International License.",
     ),
+    "CC BY-SA": (
+        "Licensed under CC BY-SA {v}.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike {v} International License.",
+    ),
 }
+# Identifiers of the SPDX licence list, by family.
+IDENTIFIERS = {
+    "MIT": ("MIT",), "Apache": ("Apache-2.0",), "BSD": ("BSD-2-Clause", "BSD-3-Clause"), "GPL": ("GPL-2.0-only", "GPL-3.0-or-later"),
+    "AGPL": ("AGPL-3.0-only", "AGPL-3.0-or-later"), "LGPL": ("LGPL-2.1-only", "LGPL-3.0-or-later"), "MPL": ("MPL-2.0",),
+    "CC BY": ("CC-BY-4.0",), "CC BY-NC": ("CC-BY-NC-4.0",), "CC BY-SA": ("CC-BY-SA-4.0",),
+}
+NOTICES = {family: (*own, *(f"SPDX-License-Identifier: {x}" for x in IDENTIFIERS[family])) for family, own in TEMPLATES.items()}
+# Words and word pairs that turn a licence into another one.
+TURNING = ("affero", "lesser", "noncommercial", "sharealike", "noderivatives", "noderivs", "by nc", "by sa", "by nd", "nc sa", "nc nd")
+# A paragraph without any of these words is not reported as an unknown licence.
+LICENCE_WORDS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "copyright", "reserved", "redistribute", "redistribution",
+                 "permission")
 VERSIONS = ("1.0", "2.0", "2.1", "3", "3.0", "4.0")
 # Licence wording of no known family.
 OTHER_NOTICES = (
@@ -73,7 +97,8 @@ OTHER_NOTICES = (
 FAMILIES = (*TEMPLATES, "unknown", "none")
 UNKNOWN, NONE = len(TEMPLATES), len(TEMPLATES) + 1
 FEATURES = 1 << 15
-WRAPPED = 60  # most words of a wrapped notice; the longest template has half as many
+WRAPPED = 2 * max(len(t.split()) for own in NOTICES.values() for t in own)  # most words of a wrapped notice
+EXAMPLE = 1000  # most characters of a paragraph used in training
 MOST_NONE = 0.1  # chance of being ordinary text up to which a paragraph is reported
 
 
@@ -104,19 +129,65 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
+def keys_of(phrases: tuple[str, ...]) -> np.ndarray:
+    """Keys of single words and of word pairs, as :func:`_all_keys` gives them."""
+    out = []
+    for phrase in phrases:
+        key = W.spans(W.texts_of(pa.array([phrase])), W.NOT_ALPHANUMERIC, lower=True).key
+        out.append(key if len(key) == 1 else _pairs(key))
+    return np.concatenate(out)
+
+
+@cache
+def turning_keys() -> np.ndarray:
+    return keys_of(TURNING)
+
+
+def _pairs(key: np.ndarray) -> np.ndarray:
+    return W.mix(key[:-1] + key[1:] * np.uint64(3))
+
+
+def _all_keys(key: np.ndarray) -> np.ndarray:
+    return np.concatenate([key, _pairs(key)])
+
+
+class Template(NamedTuple):
+    """Word pairs of a notice, those that no other family has, and its turning words."""
+
+    family: int
+    pairs: np.ndarray
+    own: np.ndarray
+    turning: np.ndarray
+
+
+def templates() -> list[Template]:
+    turning, found = turning_keys(), []
+    for family, notices in enumerate(NOTICES.values()):
+        for text in notices:
+            key = W.spans(W.texts_of(pa.array([text.replace("{v}", "")])), W.NOT_ALPHANUMERIC, lower=True).key
+            found.append((family, np.unique(_pairs(key)), np.intersect1d(_all_keys(key), turning)))
+    return [Template(f, pairs, np.setdiff1d(pairs, np.concatenate([p for g, p, _ in found if g != f])), turns) for f, pairs, turns in found]
+
+
 class LicenceModel(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     sharpness: float
     least: float  # probability below which a family is not named
-    templates: list[tuple[int, np.ndarray]]  # family and word pairs of each template
+    templates: list[Template]
 
     def probabilities(self, own: Features) -> np.ndarray:
         return _softmax(self.sharpness * (_sums(self.weights, own) + self.bias))
 
-    def agreement(self, family: int, column: np.ndarray) -> float:
-        """Largest share of a template's word pairs that a paragraph holds."""
-        return max((float(np.isin(pairs, column).mean()) for f, pairs in self.templates if f == family), default=0.0)
+    def agreement(self, family: int, key: np.ndarray) -> float:
+        """Largest share of a template's word pairs among the words ``key`` of a paragraph.
+
+        It is 0 where half of the pairs that only this family has are missing, or where a turning
+        word stands that the template lacks.
+        """
+        pairs, turning = _pairs(key), np.intersect1d(_all_keys(key), turning_keys())
+        return max((float(np.isin(t.pairs, pairs).mean()) for t in self.templates if t.family == family
+                    and (not len(t.own) or np.isin(t.own, pairs).mean() >= 0.5) and np.isin(turning, t.turning).all()), default=0.0)
 
 
 class Notice(NamedTuple):
@@ -144,7 +215,7 @@ def wrapped_notice(model: LicenceModel, words: W.Spans, first: np.ndarray, line:
             chance = model.probabilities(own)[0]
             family = int(chance[:NONE].argmax())
             if family != UNKNOWN and chance[NONE] < MOST_NONE and chance[family] >= model.least:
-                found.append(Notice(model.agreement(family, own.column), a - b, a, b, family, float(chance[family])))
+                found.append(Notice(model.agreement(family, key), a - b, a, b, family, float(chance[family])))
     return max((x for x in found if x.agreement >= agreement), default=None)
 
 
@@ -158,7 +229,7 @@ def train(ordinary: list[str], steps: int = 150, seed: int = 5) -> LicenceModel:
     random = np.random.default_rng(seed)
     ordinary = [x for x in ordinary if any(c.isalnum() for c in x)] or ["text"]
     texts, family = list(ordinary), [NONE] * len(ordinary)
-    notices = [(t.replace("{v}", v), f) for f, own in enumerate(TEMPLATES.values()) for t in own for v in VERSIONS]
+    notices = [(t.replace("{v}", v), f) for f, own in enumerate(NOTICES.values()) for t in own for v in VERSIONS]
     for text, f in [*notices * 4, *((t, UNKNOWN) for t in OTHER_NOTICES * 20)]:
         around = random.choice(ordinary).split()[:random.integers(0, 12)]  # notices also stand within other text
         texts.append(" ".join([*around, text] if random.random() < 0.5 else [text, *around]))
@@ -186,21 +257,20 @@ def train(ordinary: list[str], steps: int = 150, seed: int = 5) -> LicenceModel:
     named = chance.argmax(axis=1)
     wrong = (named != truth) & (named < UNKNOWN)
     least = max(0.5, float(chance.max(axis=1)[wrong].max(initial=0)))
-    pairs = [(f, np.unique(_examples([t.replace("{v}", "")]).column[1::2])) for f, own in enumerate(TEMPLATES.values())
-             for t in own]
-    return LicenceModel(weights.astype(np.float32), bias.astype(np.float32), sharpness, min(least, 0.99), pairs)
+    return LicenceModel(weights.astype(np.float32), bias.astype(np.float32), sharpness, min(least, 0.99), templates())
 
 
 def sample_paragraphs(docs: DataFrame, sample: int = 2_000) -> list[str]:
     """Ordinary paragraphs: one from each of at most ``sample`` documents, those of lowest id hash.
 
-    Paragraphs with words of licences are left out.
+    It is any of the document's paragraphs of at most :data:`EXAMPLE` characters; paragraphs with
+    words of licences are left out.
     """
-    line = F.substring(F.get(F.split("text", "\n"), 0), 1, 1000)
-    few = (docs.select("doc_id", line.alias("line")).where("length(trim(line)) > 0")
-           .where(~F.lower("line").rlike("licen[cs]|copyright|rights reserved|redistribut"))
-           .orderBy(F.xxhash64("doc_id"), "line").limit(sample))
-    return [row["line"] for row in few.select("line").collect()]
+    lines = F.filter(F.split("text", "\n"), lambda x: (F.length(F.trim(x)) > 0) & (F.length(x) <= EXAMPLE)
+                     & ~F.lower(x).rlike("licen[cs]|copyright|rights reserved|redistribut"))
+    few = lowest_by_hash(docs.where("text is not null").select("doc_id", "text"), "doc_id", 2 * sample, "text").select(lines.alias("lines"), "doc_id")
+    few = few.where("size(lines) > 0").select(F.get("lines", F.pmod(F.xxhash64("doc_id"), F.size("lines")).cast("int")).alias("line"))
+    return [row["line"] for row in few.limit(sample).collect()]
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6) -> DataFrame:
@@ -213,7 +283,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6)
                       ("confirmed", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, licence_words = shared.value, keys_of(LICENCE_WORDS)
         for batch in W.slices(batches):
             texts = W.texts_of(batch["text"])
             words = W.spans(texts, W.NOT_ALPHANUMERIC, lower=True)
@@ -233,10 +303,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6)
                     if i < taken:
                         continue
                     family = int(chance[i, :NONE].argmax())
-                    column = own.column[own.first[i]:own.first[i + 1]]
+                    key = words.key[first[i]:first[i + 1]]
                     sure = family != UNKNOWN and chance[i, family] >= known.least
                     line, probability = i, float(chance[i, family])
-                    confirmed = bool(sure and known.agreement(family, column) >= agreement)
+                    confirmed = bool(sure and known.agreement(family, key) >= agreement)
                     if not confirmed:
                         at = int(np.searchsorted(blank, i, "right"))
                         low, high = int(blank[at - 1]) if at else 0, int(blank[at]) if at < len(blank) else len(owner)
@@ -245,6 +315,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, agreement: float = 0.6)
                             line, family, probability, sure, confirmed = notice.start, notice.family, notice.probability, True, True
                             taken = notice.end + 1
                     taken = max(taken, i + 1) if confirmed else taken
+                    if not confirmed and not np.isin(key, licence_words).any():
+                        continue
+                    if not confirmed:  # the wording fits no template of the family
+                        sure = False
                     found[owner[i]].append({
                         "line": int(number[line]), "family": FAMILIES[family if sure else UNKNOWN],
                         "probability": probability, "confirmed": confirmed})

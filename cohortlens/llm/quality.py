@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words as W
+from cohortlens.llm.sampling import lowest_by_hash
 from cohortlens.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -204,8 +205,7 @@ def fit(stats: DataFrame, labels: DataFrame, sample: int = 20_000, good_weight:
                            "doc_id")
 
     def rows(df: DataFrame) -> np.ndarray:
-        few = df.orderBy(F.xxhash64("doc_id"), *SHARES).limit(sample).select(*SHARES).toPandas()
-        return few.to_numpy(np.float64)
+        return lowest_by_hash(df, "doc_id", sample, *SHARES).select(*SHARES).toPandas().to_numpy(np.float64)
 
     normal = rows(labelled.where("quality = 1"))
     if not len(normal):

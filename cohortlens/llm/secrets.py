@@ -3,9 +3,10 @@
 Known forms are found by pattern. Beyond them, long strings of an encoding's characters are
 tested for randomness: a chi-squared test of even use of the alphabet, a runs test and a test
 of serial correlation, combined by Fisher's method. Different ordinary words of the same texts,
-put through the same tests, show how often text of a given length looks random; where few words
-are that long, shorter ones are joined. With them, the Benjamini-Hochberg procedure picks for each length the least randomness at which the share of
-false finds stays below ``rate``. Short strings need to look more random, or are never reported.
+put through the same tests, show how often text of a given length looks random. As few words are long, strings joined from the different words
+of all texts are counted with them. The Benjamini-Hochberg procedure then picks for each length
+the least randomness at which the share of false finds stays below ``rate``. Short strings need
+to look more random, or are never reported.
 
 Positions count characters (code points), ends exclusive. Defined results for odd rows: NULL
 and empty texts hold nothing; repeated rows are scanned one by one.
@@ -37,8 +38,7 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 LEAST_LENGTH = 16  # of strings tested for randomness
 LENGTH_STEP, LENGTHS = 4, 16  # strings are compared within classes of length
 BINS = 200  # of the combined p-value
-ENOUGH = 1_000  # different words of a class of length, below which joined words count too
-JOINED = 1 << 16  # letters of different words joined, from each slice of the texts
+JOINED = 2_000  # different words joined in a row
 # Alphabets of encodings, narrowest first. Letters of one case, but for the first, are a word.
 ENCODINGS = (
     ("letters", "abcdefghijklmnopqrstuvwxyz"),
@@ -52,7 +52,7 @@ ENCODINGS = (
 _ASSIGN, _ACCESS = re.compile(ASSIGN, re.IGNORECASE | re.ASCII), re.compile(ACCESS)
 _HEX = re.compile(rf"[0-9a-f]{{{LEAST_HEX},}}")  # a run matches whole, so this drops the short ones
 _STRING = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}")
-_WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]+(?![A-Za-z0-9+/_=-])")
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])([A-Za-z][a-z]+)(?![A-Za-z0-9+/_=-])"
 _FORMS = [(name, re.compile(f"[{re.escape(letters)}]+"), {c: i for i, c in enumerate(letters)}, len(letters))
           for name, letters in ENCODINGS]
 
@@ -117,19 +117,28 @@ def _cells(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return form, cell
 
 
-def _joined(texts: list[str]) -> list[str]:
-    """Strings of each class's least length, cut from the different words of ``texts`` in a row."""
-    words: dict[str, None] = {}
-    left = JOINED
-    for m in (m for text in texts for m in _WORD.finditer(text)):
-        if (word := m[0].lower()) not in words:
-            words[word] = None
-            left -= len(word)
-            if left < 0:
-                break
-    row = "".join(words)
-    return [row[at:at + n] for n in range(LEAST_LENGTH, LEAST_LENGTH + LENGTHS * LENGTH_STEP, LENGTH_STEP)
-            for at in range(0, len(row) - n + 1, n)]
+def joined_words(docs: DataFrame) -> DataFrame:
+    """``cell`` and number ``n`` of strings joined from the different ordinary words of all texts.
+
+    The words are dealt to groups by hash and joined there in the order of another hash, so the
+    strings depend on the words alone. A group's row is cut into strings of each class's least length.
+    """
+    words = materialize(docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(1)))).alias("word"))
+                        .select(F.lower("word").alias("word")).distinct())
+    groups = max(1, -(-words.count() // JOINED))
+    rows = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(groups)).alias("part")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.xxhash64("word", F.lit(1)).alias("h"), "word"))),
+                                 lambda x: x["word"]), "").alias("row"))  # about JOINED words
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch["row"].to_pylist():
+                strings = [row[at:at + n] for n in range(LEAST_LENGTH, LEAST_LENGTH + LENGTHS * LENGTH_STEP, LENGTH_STEP)
+                           for at in range(0, len(row) - n + 1, n)]
+                cell, n = np.unique(_cells(strings)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
+
+    return rows.select("row").mapInArrow(run, "cell long, n long")
 
 
 def _named(word: str, cell: int) -> dict:
@@ -149,8 +158,6 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         form, cell = _cells([m[0] for m in strings])
         tested: list[list[dict]] = [[] for _ in base]
         words: list[list[dict]] = [[] for _ in base]
-        joined = _joined(texts.to_pylist())
-        words[0] = [_named(w, LENGTHS * BINS + c) for w, c in zip(joined, _cells(joined)[1].tolist(), strict=True)]
         for m, i, f, c in zip(strings, owner, form.tolist(), cell.tolist(), strict=True):
             if f == 0:
                 words[i].append(_named(m[0], c))
@@ -171,7 +178,7 @@ def least_randomness(words: np.ndarray, joined: np.ndarray, tested: np.ndarray,
     and bin. A class is compared with words of its own length only, as shorter ones look random
     more often.
     """
-    words = np.where(words.sum(axis=1, keepdims=True) < ENOUGH, words + joined, words)
+    words = words + joined
     as_random = words[:, ::-1].cumsum(axis=1)[:, ::-1]
     chance = (as_random + 1) / (as_random[:, :1] + 1)
     at_least = tested[:, ::-1].cumsum(axis=1)[:, ::-1]
@@ -186,13 +193,15 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
         _scan, f"doc_id long, base array<struct<{span}>>, tested array<struct<{span}, cell: int>>, words array<struct<word: long, cell: int>>"))
 
     def counts(cells: DataFrame) -> np.ndarray:
-        out = np.zeros(2 * LENGTHS * BINS)
-        rows = cells.groupBy("cell").count().toPandas()  # 2 * LENGTHS * BINS at most
-        out[rows["cell"].to_numpy(int)] = rows["count"]
-        return out.reshape(2, LENGTHS, BINS)
-
-    words, joined = counts(found.select(F.explode("words").alias("word")).select("word.*").distinct())
-    tested = counts(found.select(F.explode("tested.cell").alias("cell")))[0]
+        out = np.zeros(LENGTHS * BINS)
+        rows = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # LENGTHS * BINS at most
+        out[rows["cell"].to_numpy(int)] = rows["n"]
+        return out.reshape(LENGTHS, BINS)
+
+    one = F.lit(1).alias("n")
+    words = counts(found.select(F.explode("words").alias("word")).select("word.*").distinct().select("cell", one))
+    joined = counts(joined_words(docs))
+    tested = counts(found.select(F.explode("tested.cell").alias("cell"), one))
     least = F.array(*[F.lit(int(x)) for x in least_randomness(words, joined, tested, rate)])
     passed = F.filter("tested", lambda x: x["cell"] % BINS >= F.get(least, (x["cell"] / BINS).cast("int")))
     return found.select("doc_id", "base", F.transform(
