@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, folder)``: the documents its predecessor kept,
 with the tables ``labels`` and ``benchmark``. All but the last return the columns of
 ``documents``. :func:`run` writes each stage's result to the shared folder and reads it back,
 so a lost executor costs one stage's work at most.
+
+Defined results for odd rows: the quality rules reject NULL and empty texts. Rows without
+``doc_id`` pass all stages but the last, which has no key for them and leaves them out. Repeated
+rows are near duplicates of each other, so one of them stays. Further columns of ``docs``, whatever
+their names, travel unchanged. Without documents every stage returns an empty table.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows are told apart by id and text together. Rows without words form no group, and all stay.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.lit("text"), "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.lit("text"), "text").alias("row_key"), "doc_id", "text")
     groups = materialize(jaccard.jaccard_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
                          .groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("n")))
     several = groups.groupBy("component_id").agg(F.sum("n").alias("rows")).where("rows > 1").select("component_id")
@@ -38,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     repeated = grouped.join(first.select("first.row_key"), "row_key", "left_semi").where("n > 1").select("row_key")
     others = grouped.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
     once = keyed.join(others.union(repeated), "row_key", "left_anti")
-    return once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
+    return once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
