@@ -435,3 +435,23 @@ SELECT number, (SELECT count(*) FROM courses c WHERE c.number = n.number) AS cou
        WHEN number NOT IN (SELECT number FROM courses WHERE number IS NOT NULL) THEN 'clinic_only'
        WHEN number IN (SELECT c.number FROM courses c JOIN clinic p ON c.PID = p.pin) THEN 'linked' ELSE 'repaired' END AS status
 FROM numbers n WHERE number IS NOT NULL"""
+
+ARV_TREATMENT_EPISODES = f"""WITH dispensings AS ({DISPENSING_HISTORY}),
+days AS (SELECT id, arvgdate AS day, last(comb ORDER BY arvcrdate NULLS FIRST, comb) AS regimen FROM dispensings
+  WHERE id IS NOT NULL AND arvgdate IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, lag(day) OVER w AS before, lag(regimen) OVER w AS old, lead(regimen) OVER w AS next FROM days
+  WINDOW w AS (PARTITION BY id ORDER BY day)),
+spells AS (SELECT *, sum(CASE WHEN old = regimen AND day - before <= 180 THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY day) AS spell
+  FROM marked)
+SELECT id, min(day) AS start_date, max(day) AS end_date, any_value(regimen) AS regimen, count(*) AS dispensing_days,
+  CASE WHEN max(day) = (SELECT max(day) FROM days d WHERE d.id = spells.id) THEN NULL
+       WHEN arg_max(next, day) = any_value(regimen) THEN 'interruption' ELSE 'switch' END AS ended_by
+FROM spells GROUP BY id, spell"""
+RETEST_WORKLIST = STUDY.rstrip() + f""", visits AS ({VISIT_HISTORY}),
+late AS (SELECT DISTINCT id, maxlbdt_conf AS last_test, CAST(DATE '2024-12-31' - maxlbdt_conf AS INTEGER) AS days_since_test,
+    lsrslt_conf AS last_result FROM cohort
+  WHERE DATE '2024-12-31' - maxlbdt_conf > 365 AND id NOT IN (SELECT id FROM lftcntr)
+    AND id NOT IN (SELECT regnum FROM patient WHERE deathdate IS NOT NULL AND regnum IS NOT NULL)),
+seen AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY vdate DESC, createdate DESC NULLS LAST, vcntr DESC NULLS LAST,
+    vdoctor DESC NULLS LAST) AS n FROM visits WHERE vdate <= DATE '2024-12-31')
+SELECT late.*, vdate AS last_visit, vcntr AS centre, vdoctor AS doctor FROM late LEFT JOIN seen ON seen.id = late.id AND n = 1"""

@@ -17,6 +17,7 @@ from cohortlens.config import DEFAULT, POSITIVE, StudyConfig
 from cohortlens.operators import baseline as B
 from cohortlens.operators import cascade as C
 from cohortlens.operators import extracts as X
+from cohortlens.operators import followup as FU
 from cohortlens.operators import linkage as L
 from cohortlens.operators import patients as P
 from cohortlens.operators import reconciliation as RC
@@ -71,6 +72,11 @@ def dispensing_history(spark: SparkSession, folder: str) -> DataFrame:
     return X.dispensing_history(t.patient, t.arvpatient, t.code)
 
 
+def arv_treatment_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of antiretroviral treatment on one regimen, with what ended them."""
+    return FU.treatment_episodes(dispensing_history(spark, folder))
+
+
 def vaccination_screenings(spark: SparkSession, folder: str, code_id: int | None = None) -> DataFrame:
     t = _tables(spark, folder)
     return X.vaccination_screenings(t.patient, t.visit, t.visitscreening, t.code, code_id, ordered=True)
@@ -329,6 +335,16 @@ def cohort_characteristics(spark: SparkSession, folder: str, run_date: str | Non
     return table
 
 
+def retest_worklist(spark: SparkSession, folder: str, as_of: str = "2024-12-31", run_date: str | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Living cured patients overdue for a retest, also written as a dated CSV folder."""
+    st = study(spark, folder)
+    t = st.tables
+    late = materialize(FU.overdue_retests(materialize(st.cured_patients), t.patient, t.visit, t.lftcntr, as_of))
+    E.write_dated_csv(late, out or run_dir(spark, "exports"), "retest_worklist", run_date or today())
+    return late
+
+
 def incidence_by_genotype(spark: SparkSession, folder: str) -> DataFrame:
     """Reinfection incidence by the HCV genotype recorded with each treatment course
     (NULL a group of its own)."""

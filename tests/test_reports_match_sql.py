@@ -66,6 +66,8 @@ CASES = {
     "cured_patient_baseline": (R.cured_patient_baseline, SQL.CURED_PATIENT_BASELINE),
     "cohort_characteristics": (R.cohort_characteristics, SQL.COHORT_CHARACTERISTICS),
     "registry_reconciliation": (R.registry_reconciliation, SQL.REGISTRY_RECONCILIATION),
+    "arv_treatment_episodes": (R.arv_treatment_episodes, SQL.ARV_TREATMENT_EPISODES),
+    "retest_worklist": (R.retest_worklist, SQL.RETEST_WORKLIST),
     "incidence_by_genotype": (R.incidence_by_genotype, SQL.INCIDENCE_BY_GENOTYPE),
 }
 
