@@ -2,8 +2,9 @@
 
 * Results do not depend on row order or on how the input is partitioned.
 * Follow-up is never negative; a cured patient not retested after cure has none.
-* No report evaluates Python, none uses a window, and the test-code filter of the
-  patient summaries reaches the Parquet scan.
+* No report evaluates Python, none uses a window but the two that follow time, which order the
+  days of one patient or one year, and the test-code filter of the patient summaries reaches the
+  Parquet scan.
 """
 
 from __future__ import annotations
@@ -46,13 +47,18 @@ def test_followup_bounds(spark, tables_dir, odd_dir, folder_name):
 
 PYTHON_NODES = re.compile(r"PythonUDF|ArrowEvalPython|BatchEvalPython|MapInPandas|MapInArrow|InPandas")
 WINDOW_NODES = re.compile(r"\bWindow(GroupLimit)?\b")
+OVER_TIME = {"arv_treatment_episodes": "id", "reinfection_free_survival": "span"}  # and what their windows are divided by
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_plans_stay_in_the_jvm(spark, tables_dir, name):
     plan = CASES[name][0](spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert not PYTHON_NODES.search(plan)
-    assert not WINDOW_NODES.search(plan)
+    windows = [line for line in plan.splitlines() if WINDOW_NODES.search(line)]
+    if name in OVER_TIME:
+        assert windows and all(re.search(rf"\], \[{OVER_TIME[name]}#\d+L?\], \[", line) for line in windows)
+    else:
+        assert not windows
 
 
 def test_code_filter_reaches_the_scan(spark, tables_dir):
