@@ -22,6 +22,8 @@ RUNTIME_DEFAULTS = {
     # even when it costs one more (pre-aggregated) exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",
@@ -80,10 +82,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one result feeds two branches of a plan (rows and their whole-table
     statistics), which Spark would otherwise compute twice; it also cuts the lineage,
-    so a lost executor costs a re-read rather than a recomputation.
+    so a lost executor costs a re-read rather than a recomputation. Nothing reads the shuffle
+    files of ``df`` after that, so they are removed at once and long jobs do not fill the disks.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a plan of its own, so that ``df`` keeps its files
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
