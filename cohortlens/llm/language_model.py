@@ -4,7 +4,9 @@ The model predicts each word from the two words before it, with absolute discoun
 token is sent once, packed, to the task that owns the word before the predicted one. That task
 counts the training tokens, numbers the words it meets, builds its part of the model and scores
 all tokens with it. How often a predicted word occurs in the whole corpus is counted before, and
-sent to the tasks that predict it. No task and no driver holds the whole model or vocabulary, and
+sent to the tasks that predict it. Words that make up a fixed share of the corpus, so at most
+``SHARES`` of them, are sent to every task as a list, and the tokens name them by their place in
+it; other words go by their keys. No task and no driver holds the whole model or vocabulary, and
 the counts cover every training document.
 
 A trie level is a rising sequence in Elias-Fano form: low bits as bytes, high bits in unary,
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ from cohortlens.session import materialize
 
 FOLDS, HELD_OUT = 7, 2
 DISCOUNT = 0.75
+SHARES = 1 << 17  # a word that fills one of so many equal parts of the training tokens is common
 PIECES = 8  # in which a task works through its contexts
 AT_ONCE = 1 << 17  # tokens looked up at once
 END = W.mix(np.array([1 << 16], np.uint64))[0]  # the token that closes a text, and stands before it
@@ -173,7 +177,7 @@ def _held_out(doc_ids: pa.Array) -> np.ndarray:
 
 def _packed(values: np.ndarray) -> bytes:
     """Numbers, compressed with their lowest bytes in a row, then the next ones and so on."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -192,6 +196,31 @@ def _unpacked_keys(data: bytes, spare: int = 0) -> np.ndarray:
     return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64) << np.uint64(spare)
 
 
+def _packed_rows(rows: np.ndarray) -> bytes:
+    """Row numbers as steps, which are small for common words; the flag goes to the lowest bit."""
+    return _packed(np.diff(rows << 1 | rows >> 15, prepend=np.uint16(0)))
+
+
+def _unpacked_rows(data: bytes) -> np.ndarray:
+    rows = np.cumsum(_unpacked(data, "<u2"), dtype=np.uint16)
+    return rows >> 1 | rows << 15
+
+
+def _packed_sums(sums: np.ndarray) -> list[bytes]:
+    """Partial sums by field. Base scores repeat from text to text, so each different one is sent once."""
+    base, code = np.unique(sums["base"], return_inverse=True)
+    return [_packed(x) for x in (np.ascontiguousarray(sums["row"]), sums["tokens"].astype("<u4"), sums["known"].astype("<u4"),
+                                 code.astype("<u4"), base, sums["score"].astype("<f4"))]
+
+
+def _unpacked_sums(fields: list[bytes]) -> np.ndarray:
+    row, tokens, known, code, base, score = (_unpacked(x, kind) for x, kind in
+                                             zip(fields, ("<u2", "<u4", "<u4", "<u4", "<f8", "<f4"), strict=True))
+    sums = np.empty(len(row), _PARTIAL)
+    sums["row"], sums["tokens"], sums["known"], sums["base"], sums["score"] = row, tokens, known, base[code], score
+    return sums
+
+
 def _part(key: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` ranges each key falls in."""
     return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -227,7 +256,8 @@ def _send_words(parts: int):
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training tokens of the words of one range, for each range of contexts that they follow.
 
-    The first row also has the number of all these tokens and of their different words. ``spare``
+    The first row also has the number of all these tokens and of their different words, and the
+    words that are common in this range (``often``, with their tokens in ``times``). ``spare``
     is how many of the 32 lowest bits of keys are not needed to tell the words apart.
     """
     rows = [batch for batch in batches if batch.num_rows]
@@ -242,12 +272,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, first = np.unique(part, return_index=True)
     own = np.split(word, first[1:])
     spare = min(int((words[1:] ^ words[:-1]).min(initial=1 << 32)).bit_length() - 1, 32)  # ranges differ above these
+    often, rest = np.flatnonzero(total * SHARES > total.sum()), [None] * (len(part) - 1)
     yield pa.RecordBatch.from_arrays(
         [pa.array(part, pa.int32()), pa.array([_packed_keys(words[x]) for x in own], pa.binary()),
          pa.array([_packed(total[x]) for x in own], pa.binary()),
          *[pa.array([int(x), *[0] * (len(part) - 1)], pa.int64()) for x in (total.sum(), np.count_nonzero(total))],
-         pa.array([spare] * len(part), pa.int32())],
-        names=["part", "keys", "counts", "tokens", "different", "spare"])
+         pa.array([spare] * len(part), pa.int32()),
+         *[pa.array([x.tolist(), *rest], pa.list_(pa.int64())) for x in (words[often].view(np.int64), total[often])]],
+        names=["part", "keys", "counts", "tokens", "different", "spare", "often", "times"])
 
 
 def _code(words: int) -> str:
@@ -256,16 +288,29 @@ def _code(words: int) -> str:
 
 
 _SENT = {"part": pa.int32(), "at": pa.int64(), "keys": pa.binary(), "counts": pa.binary(), "near": pa.binary(),
-         "grams": pa.binary(), "rows": pa.binary(), "ids": pa.list_(pa.int64())}
+         "common": pa.binary(), "grams": pa.binary(), "rows": pa.binary(), "ids": pa.list_(pa.int64())}
 
 
-def _send_tokens(parts: int, spare: int):
-    """The tokens of each block by range, with numbers for the words around them; ``near`` has their keys."""
+def _send_tokens(parts: int, spare: int, common: Broadcast):
+    """The tokens of each block by range, with numbers for the words around them.
+
+    The lowest numbers stand for common words, whose places in that list are in ``common``; the
+    others' keys are in ``near``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_key = np.argsort(common.value)
+        ordered = np.append(common.value[by_key], np.uint64(0))
         for batch, key, row in _tokens(batches):
             words, word = np.unique(key, return_inverse=True)
             order = np.argsort(word, kind="stable")
-            around = np.stack(_around(word, row))[:, order].astype(np.int32)
+            at = np.searchsorted(ordered[:-1], words)
+            listed = np.full(len(words), len(by_key))
+            hit = (ordered[at] == words) & (at < len(by_key))
+            listed[hit] = by_key[at[hit]]
+            turn = np.argsort(listed, kind="stable")  # common words first, then the others by key
+            number = np.empty(len(words), np.int32)
+            number[turn] = np.arange(len(words))
+            around = number[np.stack(_around(word, row))[:, order]]
             row = (row | _held_out(batch["doc_id"])[row] * _HELD)[order].astype("<u2")
             count = np.bincount(word, minlength=len(words)).astype("<u4")
             cut = np.searchsorted(_part(words, parts), np.arange(parts + 1))
@@ -275,25 +320,27 @@ def _send_tokens(parts: int, spare: int):
             for p in np.flatnonzero(np.diff(cut)).tolist():
                 a, b, own = cut[p], cut[p + 1], slice(start[p], start[p + 1])
                 near, gram = np.unique(around[:, own], return_inverse=True)
-                out.append((p, at, _packed_keys(words[a:b], spare), _packed(count[a:b]), _packed_keys(words[near], spare),
-                            _packed(gram.astype(_code(len(near))).ravel()), _packed(row[own]), None))
-            out.append((at % parts, at, *[b""] * 5, ids))
+                near, few = turn[near], np.searchsorted(near, hit.sum())
+                places = np.diff(listed[near[:few]], prepend=0).astype("<u4")
+                out.append((p, at, _packed_keys(words[a:b], spare), _packed(count[a:b]), _packed_keys(words[near[few:]], spare),
+                            _packed(places), _packed(gram.astype(_code(len(near))).ravel()), _packed_rows(row[own]), None))
+            out.append((at % parts, at, *[b""] * 6, ids))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(_SENT.values())],
                                              names=list(_SENT))
 
     return run
 
 
-def _score_part(room: int, spare: int):
+def _score_part(room: int, spare: int, common: Broadcast):
     """Score the tokens of one range; a word's chance by itself is one more than its count, of ``room``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, rows, counted = [], [], []
         for row in (row for batch in batches for row in batch.to_pylist()):
             (counted if row["at"] is None else rows if row["ids"] is None else ids).append(row)
 
-        def out(at: list[int], ids: list, sums: list[bytes | None]) -> pa.RecordBatch:
+        def out(at: list[int], ids: list, sums: list[list[bytes] | None]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(at, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.binary())], names=["at", "ids", "sums"])
+                [pa.array(at, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(sums, pa.list_(pa.binary()))], names=["at", "ids", "sums"])
 
         if ids:
             yield out([r["at"] for r in ids], [r["ids"] for r in ids], [None] * len(ids))
@@ -303,7 +350,9 @@ def _score_part(room: int, spare: int):
         count = np.concatenate([_unpacked(r["counts"], "<u4") for r in rows]).astype(np.int64)
         size = np.array([int.from_bytes(r["rows"][:4], "little") for r in rows])
         at = [r["at"] for r in rows]
-        near = [_unpacked_keys(r["near"], spare) for r in rows]
+        frequent = common.value >> np.uint64(spare) << np.uint64(spare)
+        near = [np.concatenate([frequent[np.cumsum(_unpacked(r["common"], "<u4"), dtype=np.int64)], _unpacked_keys(r["near"], spare)])
+                for r in rows]
         vocabulary, number = np.unique(np.concatenate(near), return_inverse=True)
         number = np.split(number.astype(np.uint32), np.cumsum([len(x) for x in near])[:-1])
         single = np.ones(len(vocabulary))
@@ -315,7 +364,7 @@ def _score_part(room: int, spare: int):
         for i, (own, n) in enumerate(zip(number, size.tolist(), strict=True)):
             row, rows[i], some = rows[i], None, gram[end:end + n]
             some["before"], some["next"] = own[_unpacked(row["grams"], _code(len(own))).reshape(2, n)]
-            some["row"] = _unpacked(row["rows"], "<u2")
+            some["row"] = _unpacked_rows(row["rows"])
             end += n
         del near, number, counted, row
         # Documents of each block get a stretch of slots.
@@ -350,7 +399,7 @@ def _score_part(room: int, spare: int):
                 sums[name] += np.bincount(place, values, len(sums)).astype(sums[name].dtype)
         # The sums go back by block, as the tokens came.
         own = [sums[b - n:b] for b, n in zip(ends, stretch, strict=True)]
-        yield out(at, [None] * len(at), [x[x["tokens"] > 0].tobytes() for x in own])
+        yield out(at, [None] * len(at), [_packed_sums(x[x["tokens"] > 0]) for x in own])
 
     return run
 
@@ -358,15 +407,15 @@ def _score_part(room: int, spare: int):
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document: the partial sums of its block from all ranges, added up."""
     ids: dict[int, list] = {}
-    sums: dict[int, list[bytes]] = {}
+    sums: dict[int, list[np.ndarray]] = {}
     for batch in batches:
         for at, own, partial in zip(*[batch[c].to_pylist() for c in ("at", "ids", "sums")], strict=True):
             if own is not None:
                 ids[at] = own
             else:
-                sums.setdefault(at, []).append(partial)
-    for at, blobs in sums.items():
-        part = np.frombuffer(b"".join(blobs), _PARTIAL)
+                sums.setdefault(at, []).append(_unpacked_sums(partial))
+    for at, partials in sums.items():
+        part = np.concatenate(partials)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[at], pa.int64()),
              *[pa.array(np.bincount(part["row"], part[n], len(ids[at])).astype(_SUMS[n])) for n in _SUMS.names]],
@@ -379,12 +428,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = materialize(
         docs.select("doc_id", "text").mapInArrow(_send_words(parts), "part int, keys binary, counts binary, followed binary, contexts binary")
-        .repartitionById(parts, "part").mapInArrow(_count_words, "part int, keys binary, counts binary, tokens long, different long, spare int"))
+        .repartitionById(parts, "part").mapInArrow(_count_words, "part int, keys binary, counts binary, tokens long, different long, spare int, "
+                    "often array<long>, times array<long>"))
     n, different, spare = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("different"), F.min("spare")).first())
+    often = (counted.select(F.inline(F.arrays_zip("often", "times"))).where(F.col("times") * SHARES > n)
+             .orderBy(F.desc("times"), "often").select("often").toArrow()["often"].to_numpy())
+    common = spark.sparkContext.broadcast(often.astype(np.int64).view(np.uint64))
     sent = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("at")).mapInArrow(
-        _send_tokens(parts, spare), "part int, at long, keys binary, counts binary, near binary, grams binary, rows binary, ids array<long>")
+        _send_tokens(parts, spare, common),
+        "part int, at long, keys binary, counts binary, near binary, common binary, grams binary, rows binary, ids array<long>")
     sums = (sent.unionByName(counted.select("part", "keys", "counts"), allowMissingColumns=True).repartitionById(parts, "part")
-            .mapInArrow(_score_part(n + different + 1, spare), "at long, ids array<long>, sums binary").repartition(parts, "at")
+            .mapInArrow(_score_part(n + different + 1, spare, common), "at long, ids array<long>, sums array<binary>").repartition(parts, "at")
             .mapInArrow(_add_up, "doc_id long, tokens long, known long, base double, score double"))
     return sums.select(
         "doc_id", (F.crc32(F.coalesce("doc_id", F.lit(0)).cast("string").cast("binary")) % FOLDS == HELD_OUT).alias("held_out"),
