@@ -56,6 +56,12 @@ def _patient_ends(patient: DataFrame, first: list[str], last: list[str], cfg: St
                                   F.max(F.struct("patientid", *last)).alias("p_last"))
 
 
+def death_dates(patient: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """``id`` and ``lddate``, the death date that :func:`screening_summary` gives each patient."""
+    ends = _patient_ends(patient, ["pin"], ["sex", "route", "regdate", "deathdate"], cfg)
+    return ends.select("id", F.col("p_last.deathdate").alias("lddate"))
+
+
 def screening_summary(patient: DataFrame, labs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row per registration number over all HCV tests with result text.
 
@@ -175,10 +181,14 @@ def confirmation_summary(patient: DataFrame, labs: DataFrame, registry: DataFram
     return confirmation_summary_of_days(patient, confirmation_days(patient, labs, registry, cfg), cfg)
 
 
+def cure_dates(days: DataFrame) -> DataFrame:
+    """Each cured patient's first cure date, from :func:`confirmation_days`."""
+    return days.where("cured").groupBy("id").agg(F.min("labdate").alias("SVR12_date"))
+
+
 def days_after_cure(days: DataFrame) -> DataFrame:
     """Test days (:func:`confirmation_days`) from each patient's first cure date on, with that date."""
-    cure = days.where("cured").groupBy("id").agg(F.min("labdate").alias("SVR12_date"))
-    return days.join(cure, "id").where("labdate >= SVR12_date")
+    return days.join(cure_dates(days), "id").where("labdate >= SVR12_date")
 
 
 def first_detection_after_cure(days: DataFrame) -> DataFrame:

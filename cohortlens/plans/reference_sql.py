@@ -455,3 +455,43 @@ late AS (SELECT DISTINCT id, maxlbdt_conf AS last_test, CAST(DATE '2024-12-31' -
 seen AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY vdate DESC, createdate DESC NULLS LAST, vcntr DESC NULLS LAST,
     vdoctor DESC NULLS LAST) AS n FROM visits WHERE vdate <= DATE '2024-12-31')
 SELECT late.*, vdate AS last_visit, vcntr AS centre, vdoctor AS doctor FROM late LEFT JOIN seen ON seen.id = late.id AND n = 1"""
+
+# Every followed day is a row of its own here.
+_SPANS = f"""
+spans AS (
+  SELECT id, min(labdate) AS first_day, max(labdate) AS last_day, min(labdate) FILTER (class = 'Pozitive') AS positive_day
+  FROM scr_pairs WHERE labdate < {CUTOFF} GROUP BY id)"""
+
+NEW_HCV_INFECTIONS_BY_YEAR = f"""WITH {PATIENTS}, {LABS}, {SCREENING}, {_SPANS},
+at_risk AS (SELECT * FROM spans WHERE positive_day IS DISTINCT FROM first_day),
+days AS (
+  SELECT id, unnest(generate_series(first_day, coalesce(positive_day, last_day) - 1, INTERVAL 1 DAY)) AS day, 1 AS days, 0 AS infections
+  FROM at_risk
+  UNION ALL SELECT id, positive_day, 0, 1 FROM at_risk WHERE positive_day IS NOT NULL)
+SELECT year(day) AS year, count(DISTINCT id) AS patients, sum(infections) AS infections, sum(days) / 365.25 AS person_years,
+  sum(infections) / nullif(sum(days) / 365.25, 0) * 100 AS incidence_rate
+FROM days GROUP BY ALL"""
+
+MORTALITY_BY_HCV_STATUS = f"""WITH {PATIENTS}, {LABS}, {SCREENING}, {confirmation_ctes()}, {_SPANS},
+followed AS (
+  SELECT s.*, c.SVR12_date AS cure, CASE WHEN r.lddate < {CUTOFF} THEN r.lddate END AS death
+  FROM spans s JOIN screening r USING (id) LEFT JOIN confirmation c USING (id)),
+days AS (
+  SELECT *, unnest(generate_series(first_day, coalesce(death, {CUTOFF}) - 1, INTERVAL 1 DAY)) AS day, 1 AS days, 0 AS deaths FROM followed
+  UNION ALL SELECT *, death, 0, 1 FROM followed WHERE death >= first_day)
+SELECT CASE WHEN day >= cure THEN 'cured' WHEN day >= positive_day THEN 'positive' ELSE 'negative' END AS status,
+  count(DISTINCT id) AS patients, sum(deaths) AS deaths, sum(days) / 365.25 AS person_years,
+  sum(deaths) / nullif(sum(days) / 365.25, 0) * 100 AS death_rate
+FROM days GROUP BY ALL"""
+
+CLINIC_DATE_AUDIT = """WITH dated AS (
+  SELECT patientid, 'visit' AS source, visitdate AS day FROM visit
+  UNION ALL SELECT patientid, 'visitstandard', startdate FROM visitstandard JOIN visit USING (visitid)
+  UNION ALL SELECT patientid, 'visitscreening', screeningdate FROM visitscreening JOIN visit USING (visitid)
+  UNION ALL SELECT patientid, 'arvpatient', arvgetdate FROM arvpatient),
+known AS (SELECT patientid, source, CAST(day AS DATE) AS day, birthdate, deathdate FROM dated JOIN patient USING (patientid)),
+broken AS (
+  SELECT patientid, source, 'before_birth' AS rule FROM known WHERE day < birthdate
+  UNION ALL SELECT patientid, source, 'after_death' FROM known WHERE day > deathdate
+  UNION ALL SELECT patientid, source, 'future' FROM known WHERE day > DATE '2025-07-31')
+SELECT patientid, source, rule, count(*) AS n FROM broken GROUP BY ALL"""

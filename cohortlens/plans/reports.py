@@ -9,13 +9,17 @@ folder (``spark.checkpoint.dir``) first and return what was written.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, POSITIVE, StudyConfig
+from cohortlens.functions.measurements import measurement
+from cohortlens.operators import audit as A
 from cohortlens.operators import baseline as B
 from cohortlens.operators import cascade as C
+from cohortlens.operators import epidemiology as EP
 from cohortlens.operators import extracts as X
 from cohortlens.operators import followup as FU
 from cohortlens.operators import linkage as L
@@ -172,6 +176,27 @@ def lab_result_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return RS.result_completeness(t.visitstandard, t.investigation)
 
 
+def lab_result_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Genotype, sign, value and unit read from each different result text."""
+    texts = _tables(spark, folder).visitstandard.where("result is not null").select("result").distinct()
+    return texts.withColumns(measurement("result")).select("result", "genotype", "sign", "value", "unit")
+
+
+def clinic_date_audit(spark: SparkSession, folder: str, extracted: str = "2025-07-31", out: str | None = None) -> DataFrame:
+    """Rows per patient, source table and rule whose dates cannot be right.
+
+    The rows themselves are written under ``out``, one table for each source.
+    """
+    t, base = _tables(spark, folder), out or run_dir(spark, "date_audit")
+    found = [("visit", A.impossible_dates(t.visit, "visitdate", t.patient, extracted)),
+             ("visitstandard", A.impossible_dates(t.visitstandard, "startdate", t.patient, extracted, t.visit)),
+             ("visitscreening", A.impossible_dates(t.visitscreening, "screeningdate", t.patient, extracted, t.visit)),
+             ("arvpatient", A.impossible_dates(t.arvpatient, "arvgetdate", t.patient, extracted))]
+    counts = [E.write_table(rows, f"{base}/{source}").groupBy("patientid", F.lit(source).alias("source"), "rule").agg(F.count("*").alias("n"))
+              for source, rows in found]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     vs = _tables(spark, folder).visitstandard
     return ST.approx_quantiles(vs, "result_num", (0.5, 0.9), ("p50", "p90"), by=["investigationid"])
@@ -315,6 +340,27 @@ def reinfection_rate_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return V.rate_ratios(study(spark, folder).times_to_detection)
 
 
+def new_hcv_infections_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """New HCV infections per 100 person-years among patients who first tested negative."""
+    return EP.infections_by_year(EP.tested_spans(study(spark, folder).lab_facts))
+
+
+def mortality_by_hcv_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per 100 person-years while patients were HCV negative, positive and cured."""
+    st = study(spark, folder)
+    return EP.mortality_by_status(EP.tested_spans(st.lab_facts), S.death_dates(st.tables.patient), S.cure_dates(st.confirmation_days))
+
+
+def cohort_changes(spark: SparkSession, folder: str, earlier: str = "2023-09-22") -> DataFrame:
+    """Patients who joined, left or changed in the cured cohort since an earlier extraction.
+
+    Visits entered before ``earlier`` stand for what that extraction held.
+    """
+    now = study(spark, folder)
+    visits = now.tables.visit.where(F.col("createdate") < X.ts_literal(earlier))
+    return A.cohort_changes(study(spark, folder, visit=visits).cohort_per_patient, now.cohort_per_patient)
+
+
 def cured_patient_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """CD4 count, HIV viral load and antiretroviral regimen known at each patient's cure."""
     return _baseline(study(spark, folder))

@@ -68,6 +68,9 @@ CASES = {
     "registry_reconciliation": (R.registry_reconciliation, SQL.REGISTRY_RECONCILIATION),
     "arv_treatment_episodes": (R.arv_treatment_episodes, SQL.ARV_TREATMENT_EPISODES),
     "retest_worklist": (R.retest_worklist, SQL.RETEST_WORKLIST),
+    "new_hcv_infections_by_year": (R.new_hcv_infections_by_year, SQL.NEW_HCV_INFECTIONS_BY_YEAR),
+    "mortality_by_hcv_status": (R.mortality_by_hcv_status, SQL.MORTALITY_BY_HCV_STATUS),
+    "clinic_date_audit": (R.clinic_date_audit, SQL.CLINIC_DATE_AUDIT),
     "incidence_by_genotype": (R.incidence_by_genotype, SQL.INCIDENCE_BY_GENOTYPE),
 }
 
