@@ -31,6 +31,7 @@ from cohortlens.session import materialize
 
 WIDTH = 10
 SHARD_BITS = 21  # a shard has fewer than 2**SHARD_BITS words and document ends
+INDEX_BYTES = 2 << 20  # text indexed at once, or one longer text; building its index takes about 30 times as much
 SAMPLE = 8  # every so many words, a suffix's position is stored
 BLOCK_BYTES = 4 << 20  # benchmark text searched at once; its windows take about 20 times as much
 
@@ -209,7 +210,7 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases
     """Batches with their words and hits, indexed shard by shard."""
     most = (1 << SHARD_BITS) - 1
     width = phrases.keys.shape[1]
-    for batch in W.slices(batches):
+    for batch in W.slices(batches, limit=INDEX_BYTES):
         words = W.spans(W.texts_of(batch["text"]), W.NOT_ALPHANUMERIC, lower=True)
         hits, at = _Hits([], []), 0
         while at < batch.num_rows:
