@@ -80,10 +80,10 @@ def lab_event_rows(patient: DataFrame, visit: DataFrame, visitstandard: DataFram
     """Laboratory rows linked to their visit, patient and test, before projection.
 
     Rows whose visit, patient or test is unknown drop out (inner joins). The
-    placeholder visit of laboratory imports is a hot key of the visit join; adaptive
-    execution splits it.
+    placeholder visit of laboratory imports is a hot key of the visit join: visits are
+    held in memory there and laboratory rows only pass by.
     """
-    return owned_lab_rows(visit_owners(patient, visit), visitstandard, investigation)
+    return owned_lab_rows(visit_owners(patient, visit).hint("shuffle_hash"), visitstandard, investigation)
 
 
 def owned_lab_rows(owners: DataFrame, visitstandard: DataFrame, investigation: DataFrame) -> DataFrame:
@@ -114,8 +114,17 @@ def lab_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for rows that seldom repeat.
+
+    Equal rows are brought together first. Looking for repeats before that would find few and hold
+    all rows of a task in memory, and a task that joins a placeholder visit has very many.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def _lab_projection(rows: DataFrame) -> DataFrame:
-    return lab_columns(rows).distinct()
+    return distinct_rows(lab_columns(rows))
 
 
 def lab_events(patient: DataFrame, visit: DataFrame, visitstandard: DataFrame,

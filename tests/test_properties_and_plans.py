@@ -14,6 +14,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import extracts as X
 from cohortlens.plans.study import Study
 from cohortlens.sources.tables import ClinicTables
 from compare import spark_rows
@@ -66,3 +67,12 @@ def test_code_filter_reaches_the_scan(spark, tables_dir):
     scans = [line for line in plan.splitlines() if "visitstandard.parquet" in line]
     assert scans and all("PushedFilters: [" in s and "In(investigationid, [234,235,237,239,240,376,378,379,380])" in s
                          for s in scans)
+
+
+def test_lab_extract_keeps_no_rows_of_a_visit_in_memory(spark, tables_dir):
+    """A placeholder visit holds very many rows: they are neither sorted by visit nor searched for repeats there."""
+    t = ClinicTables(spark, tables_dir)
+    events = X.lab_events(t.patient, t.visit, t.visitstandard, t.investigation)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [visitid" in plan
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
