@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 
+# Most partitions while repeated rows are removed. By default, Spark writes the rows of up to 200
+# partitions straight to files; for more, each task would first gather its rows in memory.
+DISTINCT_PARTITIONS = 200
+
 
 def ts_literal(day: dt.date | str):
     """A ``timestamp_ntz`` literal at midnight of ``day``; comparisons with it reach the Parquet scan."""
@@ -34,7 +38,7 @@ def _visit_rows(patient: DataFrame, visit: DataFrame) -> DataFrame:
 
 
 def _visit_projection(rows: DataFrame) -> DataFrame:
-    return rows.select(
+    return distinct_rows(rows.select(
         F.col("regnum").alias("id"),
         F.to_date("visitdate").alias("vdate"),
         F.col("patstatustid").alias("vstatus"),
@@ -45,7 +49,7 @@ def _visit_projection(rows: DataFrame) -> DataFrame:
         F.col("doctorid").alias("vdoctor"),
         "createdate",
         "personellid",
-    ).distinct()
+    ))
 
 
 def visit_history(patient: DataFrame, visit: DataFrame, ordered: bool = False) -> DataFrame:
@@ -119,8 +123,10 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
     Equal rows are brought together first. Looking for repeats before that would find few and hold
     all rows of a task in memory, and a task that joins a placeholder visit has very many.
+    They are dealt to many partitions, of which adaptive execution merges small ones, so more
+    rows make more tasks and not larger ones.
     """
-    return rows.repartition(*rows.columns).distinct()
+    return rows.hint("rebalance", DISTINCT_PARTITIONS, *[F.col(c) for c in rows.columns]).distinct()
 
 
 def _lab_projection(rows: DataFrame) -> DataFrame:
@@ -176,11 +182,10 @@ def vaccination_screenings(patient: DataFrame, visit: DataFrame, visitscreening:
     codes = code.select(F.col("codeid").alias("vaccinationid")).where(F.col("vaccinationid") == wanted)
     owners = visit.select("visitid", "patientid").join(patient.select("patientid", "regnum"),
                                                        "patientid", "inner")
-    out = (screenings
-           .join(owners, "visitid", "inner")
-           .join(codes, "vaccinationid", "inner")
-           .select("regnum", F.to_date("screeningdate").alias("scrd"), "result", "vaccinationid")
-           .distinct())
+    out = distinct_rows(screenings
+                        .join(owners, "visitid", "inner")
+                        .join(codes, "vaccinationid", "inner")
+                        .select("regnum", F.to_date("screeningdate").alias("scrd"), "result", "vaccinationid"))
     if ordered:
         out = out.orderBy(F.col("regnum").asc_nulls_last(), F.col("scrd").asc_nulls_last())
     return out

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import extracts as X
 from cohortlens.plans import exports as E
 from cohortlens.plans.clinic_extract import clinic_extract
 from cohortlens.plans import reports as R
@@ -46,6 +47,23 @@ def test_rerun_replaces_every_extract(spark, tables_dir, tmp_path):
                                               "vaccination_screenings"])
 
 
+def test_more_rows_are_deduplicated_in_more_tasks(spark):
+    adaptive = "spark.sql.adaptive"
+    settings = {"spark.sql.shuffle.partitions": "2", f"{adaptive}.advisoryPartitionSizeInBytes": "100k",
+                f"{adaptive}.coalescePartitions.minPartitionSize": "100k", f"{adaptive}.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(200_000).selectExpr("hash(id % 199000) as a", "xxhash64(id % 199000) as b")
+        found = X.distinct_rows(rows)
+        assert found.rdd.getNumPartitions() > 8
+        assert found.count() == rows.distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_csv_rendering(spark, tmp_path):
     # Made-up values covering each rendering rule.
     df = spark.createDataFrame(
