@@ -51,12 +51,16 @@ def dated_folder(base: str, name: str, run_date: str) -> str:
     return f"{base.rstrip('/')}/{name}_{run_date}"
 
 
-def write_dated_csv(df: DataFrame, base: str, name: str, run_date: str) -> str:
-    """Write ``df`` as a CSV folder ``<base>/<name>_<run_date>``; a rerun replaces it."""
+def write_dated_csv(df: DataFrame, base: str, name: str, run_date: str, compression: str = "none") -> str:
+    """Write ``df`` as a CSV folder ``<base>/<name>_<run_date>``; a rerun replaces it.
+
+    With ``compression="gzip"`` the files end in ``.csv.gz``, which Spark, R and pandas read as they are.
+    """
     path = dated_folder(base, name, run_date)
     (render_text(df).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("compression", compression)
      .csv(path))
     return path
 

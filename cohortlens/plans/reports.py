@@ -430,11 +430,15 @@ def today() -> str:
 
 def incidence_exports(cohort: DataFrame, out: str, run_date: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Write the whole-cohort and retested incidence tables as dated CSV folders and return
-    both populations, labelled, with their totals."""
+    both populations, labelled, with their totals.
+
+    The files are compressed: patients without a personal number are linked to every registry
+    course without one, so a large cohort holds very many rows that are nearly alike.
+    """
     every = ST.with_incidence(cohort, cfg=cfg, written=True)
     again = ST.with_incidence(cohort, where=ST.retested(), cfg=cfg, written=True)
-    E.write_dated_csv(every, out, "reinfection_incidence", run_date)
-    E.write_dated_csv(again, out, "reinfection_incidence_retested", run_date)
+    E.write_dated_csv(every, out, "reinfection_incidence", run_date, "gzip")
+    E.write_dated_csv(again, out, "reinfection_incidence_retested", run_date, "gzip")
     return (every.select(F.lit("all").alias("population"), "*")
             .unionByName(again.select(F.lit("retested").alias("population"), "*")))
 
@@ -460,7 +464,7 @@ def run_study(st: Study, out: str, run_date: str) -> DataFrame:
     (cohort, whole-cohort incidence, retested incidence). A rerun with the same date
     replaces them. Returns the cohort as written."""
     cohort = E.write_table(st.cohort, f"{out.rstrip('/')}/cured_cohort_{run_date}_table")
-    E.write_dated_csv(cohort, out, "cured_cohort", run_date)
+    E.write_dated_csv(cohort, out, "cured_cohort", run_date, "gzip")
     incidence_exports(cohort, out, run_date, st.cfg)
     return cohort
 

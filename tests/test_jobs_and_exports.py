@@ -14,6 +14,7 @@ from cohortlens.plans import exports as E
 from cohortlens.plans.clinic_extract import clinic_extract
 from cohortlens.plans import reports as R
 from cohortlens.sources.tables import SchemaMismatch, check_schema
+from compare import spark_rows
 
 
 def test_schema_check_names_the_problem(spark):
@@ -80,3 +81,14 @@ def test_csv_rendering(spark, tmp_path):
     E.write_dated_csv(df.limit(1), str(tmp_path), "report", "2025-01-31")
     assert E.read_csv_text(spark, path, df.columns).count() == 1
     assert os.path.isdir(path)
+
+
+def test_incidence_exports_are_compressed_and_whole(spark, tables_dir, tmp_path):
+    rows = R.incidence_cohort_exports(spark, tables_dir, "2025-06-30", str(tmp_path))
+    columns = [c for c in rows.columns if c != "population"]
+    for population, name in (("all", "reinfection_incidence"), ("retested", "reinfection_incidence_retested")):
+        path = E.dated_folder(str(tmp_path), name, "2025-06-30")
+        files = glob.glob(f"{path}/part-*")
+        assert files and all(f.endswith(".csv.gz") for f in files)
+        written = E.render_text(rows.where(F.col("population") == population).select(*columns))
+        assert spark_rows(E.read_csv_text(spark, path, columns), columns) == spark_rows(written, columns)
