@@ -13,6 +13,7 @@ from cohortlens.operators import extracts as X
 from cohortlens.plans import exports as E
 from cohortlens.plans.clinic_extract import clinic_extract
 from cohortlens.plans import reports as R
+from cohortlens.plans.study import study
 from cohortlens.sources.tables import SchemaMismatch, check_schema
 from compare import spark_rows
 
@@ -92,3 +93,12 @@ def test_incidence_exports_are_compressed_and_whole(spark, tables_dir, tmp_path)
         assert files and all(f.endswith(".csv.gz") for f in files)
         written = E.render_text(rows.where(F.col("population") == population).select(*columns))
         assert spark_rows(E.read_csv_text(spark, path, columns), columns) == spark_rows(written, columns)
+
+
+def test_whole_study_compresses_its_three_exports(spark, tables_dir, tmp_path):
+    cohort = R.run_study(study(spark, tables_dir), str(tmp_path), "2025-06-30")
+    for name in ("cured_cohort", "reinfection_incidence", "reinfection_incidence_retested"):
+        files = glob.glob(f"{tmp_path}/{name}_2025-06-30/part-*")
+        assert files and all(f.endswith(".csv.gz") for f in files)
+    written = E.read_csv_text(spark, f"{tmp_path}/cured_cohort_2025-06-30", cohort.columns)
+    assert spark_rows(written, cohort.columns) == spark_rows(E.render_text(cohort), cohort.columns)
